@@ -8,6 +8,8 @@ keys.  All are plain column expressions and stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,13 +20,34 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def plain_name(c: Column | str) -> str | None:
+    """The quoted column name when ``c`` names a top-level column, else None.
+
+    Helpers over a plain column are written as one SQL expression: Spark builds
+    it in a single call instead of one call per function, which keeps the plan
+    construction of wide rule sets fast.  The expression is the same either way.
+    """
+    if isinstance(c, str) and _NAME.match(c):
+        return f"`{c}`"
+    return None
+
+
+_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+
+
 def ci_key(c: Column | str) -> Column:
     """Key that ignores letter case and trailing blanks; leading blanks count."""
+    name = plain_name(c)
+    if name:
+        return F.expr(f"upper(rtrim({name}))")
     return F.upper(F.rtrim(_col(c)))
 
 
 def is_blank(c: Column | str) -> Column:
     """True for null or the empty string (never null itself)."""
+    name = plain_name(c)
+    if name:
+        return F.expr(f"({name} IS NULL OR {name} = '')")
     c = _col(c)
     return c.isNull() | (c == F.lit(""))
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.keys import _col
+from ledgerkit.functions.keys import _col, plain_name
 
 MONEY = "decimal(19,4)"
 
@@ -37,14 +37,35 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def _number_sql(name: str) -> str:
+    return (
+        f"CASE WHEN {name} RLIKE r'{STRICT_NUMBER}' "
+        f"THEN try_cast(regexp_replace({name}, r'^\\s+|\\s+$', '') AS {MONEY}) END"
+    )
+
+
+def _date_sql(name: str) -> str:
+    year4 = f"regexp_replace(regexp_replace({name}, r'/([5-9][0-9])$', '/19$1'), r'/([0-4][0-9])$', '/20$1')"
+    return (
+        f"CASE WHEN {name} RLIKE r'{_US}' THEN try_to_date({year4}, 'M/d/yyyy') "
+        f"WHEN {name} RLIKE r'{_ISO}' THEN try_to_date({name}, 'yyyy-M-d') END"
+    )
+
+
 def parse_number(c: Column | str) -> Column:
     """The value as ``decimal(19,4)`` when it parses strictly, else null."""
+    name = plain_name(c)
+    if name:
+        return F.expr(_number_sql(name))
     c = _col(c)
     return F.when(c.rlike(STRICT_NUMBER), _strip(c).try_cast(MONEY))
 
 
 def number_ok(c: Column | str) -> Column:
     """True when the value parses strictly (never null)."""
+    name = plain_name(c)
+    if name:
+        return F.expr(f"({_number_sql(name)}) IS NOT NULL")
     return F.coalesce(parse_number(c).isNotNull(), F.lit(False))
 
 
@@ -72,6 +93,9 @@ def parse_date(c: Column | str) -> Column:
     """The value as a date when it matches one of the three layouts and names a
     real day, else null.  The layout is checked first, so the lenient width of
     Spark's date patterns never admits other shapes."""
+    name = plain_name(c)
+    if name:
+        return F.expr(_date_sql(name))
     c = _col(c)
     return F.when(c.rlike(_US), F.try_to_date(_four_digit_year(c), "M/d/yyyy")).when(
         c.rlike(_ISO), F.try_to_date(c, "yyyy-M-d")
@@ -80,4 +104,7 @@ def parse_date(c: Column | str) -> Column:
 
 def date_ok(c: Column | str) -> Column:
     """True when the value parses as a date (never null)."""
+    name = plain_name(c)
+    if name:
+        return F.expr(f"({_date_sql(name)}) IS NOT NULL")
     return F.coalesce(parse_date(c).isNotNull(), F.lit(False))

@@ -76,18 +76,19 @@ def reflag_time_entries(
     return joined.select(cols)
 
 
-def _hit_details(
+def hit_details(
     time_link: DataFrame,
     time_entry: DataFrame,
     matter: DataFrame,
-    source: str,
-    agreements: Sequence[str],
+    source: str = DEFAULT_SOURCE,
+    agreements: Sequence[str] = DEFAULT_AGREEMENTS,
 ) -> DataFrame:
-    return in_scope_links(time_link, time_entry, matter, source, agreements).select("detail_id")
+    """Distinct detail ids linked to an in-scope entry."""
+    return in_scope_links(time_link, time_entry, matter, source, agreements).select("detail_id").distinct()
 
 
 def _reflag_by_detail(table: DataFrame, hit_ids: DataFrame, with_change: bool) -> DataFrame:
-    marked = hit_ids.distinct().select("detail_id", F.lit(True).alias("__hit"))
+    marked = hit_ids.select("detail_id").distinct().select("detail_id", F.lit(True).alias("__hit"))
     joined = table.join(marked, "detail_id", "left")
     new_flag = F.when(F.col("__hit"), F.lit("N")).otherwise(F.col("billable_flag"))
     cols = [new_flag.alias(c) if c == "billable_flag" else F.col(c) for c in table.columns]
@@ -104,13 +105,16 @@ def reflag_batch_details(
     source: str = DEFAULT_SOURCE,
     agreements: Sequence[str] = DEFAULT_AGREEMENTS,
     with_change: bool = False,
+    linked: DataFrame | None = None,
 ) -> DataFrame:
     """Batch details flagged ``N`` on every row of a hit detail id.
 
     An id is hit when a link ties it to an in-scope entry and the id has a row
     of record type 1 or 2; then all its rows change, whatever their type.
+    ``linked`` may pass in the :func:`hit_details` already computed.
     """
-    linked = _hit_details(time_link, time_entry, matter, source, agreements)
+    if linked is None:
+        linked = hit_details(time_link, time_entry, matter, source, agreements)
     typed = batch_detail.filter(F.col("record_type").isin(1, 2)).select("detail_id")
     hit = linked.join(typed, "detail_id", "left_semi")
     return _reflag_by_detail(batch_detail, hit, with_change)
@@ -124,12 +128,14 @@ def reflag_unbilled_time(
     source: str = DEFAULT_SOURCE,
     agreements: Sequence[str] = DEFAULT_AGREEMENTS,
     with_change: bool = False,
+    linked: DataFrame | None = None,
 ) -> DataFrame:
     """Unbilled time flagged ``N`` where a link ties the row to an in-scope entry.
 
     Several links, or several entries on one detail, still give one row.
+    ``linked`` may pass in the :func:`hit_details` already computed.
     """
-    hit = _hit_details(time_link, time_entry, matter, source, agreements)
+    hit = linked if linked is not None else hit_details(time_link, time_entry, matter, source, agreements)
     return _reflag_by_detail(unbilled_time, hit, with_change)
 
 
@@ -308,17 +314,24 @@ def repair_billable_time(
     source: str = DEFAULT_SOURCE,
     min_year: int = DEFAULT_MIN_YEAR,
     agreements: Sequence[str] = DEFAULT_AGREEMENTS,
+    linked: DataFrame | None = None,
+    repaired_unbilled: DataFrame | None = None,
 ) -> RepairResult:
     """Plan the whole repair as five lazy snapshots.
 
     The summaries are recomputed from the *repaired* unbilled time and the
     unchanged billed time; billed time itself is never rewritten (its bills must
-    be unposted first).  A second repair over the result changes nothing.
+    be unposted first).  A second repair over the result changes nothing.  A job
+    may pass the hit detail ids (``linked``) and the repaired unbilled time it has
+    already materialized, so each is computed once.
     """
+    if linked is None:
+        linked = hit_details(time_link, time_entry, matter, source, agreements)
     entries = reflag_time_entries(time_entry, matter, source, agreements, with_change=True)
-    details = reflag_batch_details(batch_detail, time_link, time_entry, matter, source, agreements, True)
-    unbilled = reflag_unbilled_time(unbilled_time, time_link, time_entry, matter, source, agreements, True)
-    repaired_unbilled = unbilled.drop("__changed")
+    details = reflag_batch_details(batch_detail, time_link, time_entry, matter, source, agreements, True, linked)
+    unbilled = reflag_unbilled_time(unbilled_time, time_link, time_entry, matter, source, agreements, True, linked)
+    if repaired_unbilled is None:
+        repaired_unbilled = unbilled.drop("__changed")
     period = merge_period_summary(
         fee_period_summary,
         period_fee_totals(repaired_unbilled, billed_time, matter, min_year, agreements),

@@ -20,9 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.operators.repair import DEFAULT_MIN_YEAR, audit_rows, repair_billable_time
+from ledgerkit.operators.repair import DEFAULT_MIN_YEAR, audit_rows, hit_details, repair_billable_time
 from ledgerkit.operators.scope import DEFAULT_AGREEMENTS, DEFAULT_SOURCE
 from ledgerkit.schemas import SCHEMAS
+from ledgerkit.session import stage
 from ledgerkit.sources.sinks import (
     append_audit_log,
     new_version_id,
@@ -62,15 +63,13 @@ def run_repair(
     """Run one repair; returns (table_name, rows, changed) per rewritten table."""
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     t = current_tables(spark, location, warehouse)
-    result = repair_billable_time(
-        t["time_entry"], t["matter"], t["time_link"], t["batch_detail"], t["unbilled_time"],
-        t["billed_time"], t["fee_period_summary"], t["fee_itd_summary"],
-        source=source, min_year=min_year, agreements=agreements,
-    )
+    # The hit detail ids feed two rewrites; they are materialized once.
+    linked = stage(hit_details(t["time_link"], t["time_entry"], t["matter"], source, agreements))
     version = new_version_id(run_ts)
     written: dict[str, str] = {}
     counts = []
-    for name, df in result.tables().items():
+
+    def write(name: str, df: DataFrame) -> None:
         obs = Observation(f"repair_{name}")
         path = version_path(warehouse, version, name)
         (
@@ -82,6 +81,23 @@ def run_repair(
         metrics = obs.get
         counts.append((name, int(metrics["rows"]), int(metrics["changed"])))
         written[name] = path
+
+    first = repair_billable_time(
+        t["time_entry"], t["matter"], t["time_link"], t["batch_detail"], t["unbilled_time"],
+        t["billed_time"], t["fee_period_summary"], t["fee_itd_summary"],
+        source=source, min_year=min_year, agreements=agreements, linked=linked,
+    )
+    for name in ("time_entry", "batch_detail", "unbilled_time"):
+        write(name, first.tables()[name])
+    # The summaries are refreshed from the unbilled time just written.
+    repaired = spark.read.schema(SCHEMAS["unbilled_time"]).parquet(written["unbilled_time"])
+    second = repair_billable_time(
+        t["time_entry"], t["matter"], t["time_link"], t["batch_detail"], t["unbilled_time"],
+        t["billed_time"], t["fee_period_summary"], t["fee_itd_summary"],
+        source=source, min_year=min_year, agreements=agreements, linked=linked, repaired_unbilled=repaired,
+    )
+    for name in ("fee_period_summary", "fee_itd_summary"):
+        write(name, second.tables()[name])
     publish_version(spark, warehouse, version, written)
     summary = spark.createDataFrame(counts, "table_name string, rows bigint, changed bigint")
     append_audit_log(audit_rows(summary, actor, run_ts), os.path.join(warehouse, AUDIT_LOG_DIR))
