@@ -316,7 +316,8 @@ def trust_overdraw_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def trust_funds_sequential(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return trust.trust_funds_sequential(_trust(spark, sf_dir))
+    # The resolved trust headers feed several branches; they are written once.
+    return trust.trust_funds_sequential(stage(_trust(spark, sf_dir)))
 
 
 def missing_default_gl(spark: SparkSession, sf_dir: str) -> DataFrame:

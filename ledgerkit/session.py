@@ -85,11 +85,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once to a fresh folder under the shared root and read it back.
 
     Used at the boundaries of multi-step jobs -- the per-file gate, the voucher
-    verdicts, the numbering -- whose results feed many later steps.  The files
-    live in shared storage, so a lost executor does not force a recompute.
+    verdicts, the numbering -- whose results feed many later steps.  Unlike an
+    RDD checkpoint, which computes the data twice unless it is also cached, the
+    write computes it once; the files live in shared storage, so a lost
+    executor does not force a recompute, and the lineage is cut.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
