@@ -406,7 +406,7 @@ def build_gl_distributions(feed: DataFrame, numbered: DataFrame, chart: DataFram
 def build_default_gl_distributions(feed: DataFrame, numbered: DataFrame, ap_vendor: DataFrame) -> DataFrame:
     """One distribution to the vendor's default account for each accepted ``A``
     voucher without ``G`` lines, for the full invoice amount."""
-    g_keys = feedops.details(feed, "G").select(*VOUCHER_KEY)
+    g_keys = feedops.details(feed, "G").select(*VOUCHER_KEY).distinct()
     hdr = _numbered_headers(feed, numbered, "A").join(g_keys, list(VOUCHER_KEY), "left_anti")
     resolved = lookups.resolve_vendors(hdr, ap_vendor)
     return resolved.select(

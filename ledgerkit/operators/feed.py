@@ -200,8 +200,12 @@ def duplicate_headers(feed: DataFrame) -> DataFrame:
 
 
 def orphan_details(feed: DataFrame) -> DataFrame:
-    """``G`` and ``E`` lines with no header of their raw (file, vendor, invoice) (V16)."""
-    h = headers(feed).select(*VOUCHER_KEY)
+    """``G`` and ``E`` lines with no header of their raw (file, vendor, invoice) (V16).
+
+    Header keys are made distinct before the anti join, so a file full of copies
+    of one header does not become one hot join key.
+    """
+    h = headers(feed).select(*VOUCHER_KEY).distinct()
     return feed.filter(_type("G", "E")).join(h, list(VOUCHER_KEY), "left_anti").select(
         "source_file", "line_no", "record_type"
     )

@@ -113,7 +113,7 @@ def feed_client_matters(feed: DataFrame, client: DataFrame, matter: DataFrame) -
 
 def expense_lines_of_ap(feed: DataFrame) -> DataFrame:
     """``E`` rows that belong to at least one ``A`` header."""
-    a_headers = details(feed, "A").select(*VOUCHER_KEY)
+    a_headers = details(feed, "A").select(*VOUCHER_KEY).distinct()
     return details(feed, "E").join(a_headers, list(VOUCHER_KEY), "left_semi")
 
 

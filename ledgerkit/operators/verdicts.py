@@ -119,7 +119,7 @@ def header_reasons(feed: DataFrame, masters: MasterData, on_duplicate: str = "re
 
 def missing_default_gl(feed: DataFrame, ap_vendor: DataFrame) -> DataFrame:
     """``A`` headers without ``G`` lines whose known vendor has no default G/L account."""
-    g_keys = feedops.details(feed, "G").select(*VOUCHER_KEY)
+    g_keys = feedops.details(feed, "G").select(*VOUCHER_KEY).distinct()
     a = feedops.details(feed, "A").join(g_keys, list(VOUCHER_KEY), "left_anti")
     resolved = lookups.resolve_vendors(a, ap_vendor)
     return resolved.filter(F.col("vendor_known") & F.col("default_gl_account").isNull()).select(

@@ -56,8 +56,15 @@ def judge_batch(
     """The body of one micro-batch (see the module notes)."""
     spark = batch.sparkSession
     feed_schema = SCHEMAS["voucher_feed"]
-    batch.select(feed_schema.fieldNames()).write.mode("overwrite").parquet(os.path.join(staging, f"batch={batch_id}"))
-    staged_schema = T.StructType(feed_schema.fields + [T.StructField("batch", T.LongType())])
+    # Staged rows are partitioned by file, so reading back the rows of pending
+    # files prunes to their folders instead of scanning everything staged.
+    batch.select(feed_schema.fieldNames()).write.mode("overwrite").partitionBy("source_file").parquet(
+        os.path.join(staging, f"batch={batch_id}")
+    )
+    staged_schema = T.StructType(
+        [f for f in feed_schema.fields if f.name != "source_file"]
+        + [T.StructField("batch", T.LongType()), T.StructField("source_file", T.StringType())]
+    )
     staged = spark.read.schema(staged_schema).option("basePath", staging).parquet(os.path.join(staging, "batch=*"))
     landed = _read_or_empty(spark, manifests, MANIFEST_SCHEMA)
     judged = _read_or_empty(spark, gate, GATE_SCHEMA + ", batch long").filter(F.col("batch") != F.lit(batch_id))
