@@ -15,7 +15,9 @@ failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.keys import _col, plain_name
@@ -108,3 +110,13 @@ def date_ok(c: Column | str) -> Column:
     if name:
         return F.expr(f"({_date_sql(name)}) IS NOT NULL")
     return F.coalesce(parse_date(c).isNotNull(), F.lit(False))
+
+
+def coerce_columns(df: DataFrame, dates: Sequence[str] = (), numbers: Sequence[str] = (), lenient: bool = False) -> DataFrame:
+    """Type text columns in place: ``dates`` to dates, ``numbers`` to
+    ``decimal(19,4)``; values that do not parse become null.  ``lenient`` also
+    accepts thousands separators, a leading ``$`` and parentheses for negatives."""
+    cols = {c: parse_date(c) for c in dates}
+    for c in numbers:
+        cols[c] = parse_number_lenient(c) if lenient else parse_number(c)
+    return df.withColumns(cols) if cols else df

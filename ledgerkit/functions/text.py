@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,32 @@ def mmddyyyy(c: Column | str) -> Column:
     return F.date_format(_col(c), "MM/dd/yyyy")
 
 
+def format_money(c: Column | str) -> Column:
+    """Money as the firm's reports show it: ``$1.40``, ``$-1.40``, two decimals
+    rounded half away from zero, from the decimal value (never from text)."""
+    return F.concat(F.lit("$"), _col(c).cast("decimal(19,2)").cast("string"))
+
+
+def format_report(
+    df: DataFrame,
+    codes: Mapping[str, int] | None = None,
+    dates: Sequence[str] = (),
+    money: Sequence[str] = (),
+) -> DataFrame:
+    """Render report columns: codes to their display width, dates as
+    ``MM/dd/yyyy`` text, money as ``$`` amounts."""
+    from ledgerkit.functions.keys import display_code
+
+    cols = {}
+    for name, width in (codes or {}).items():
+        cols[name] = display_code(name, width)
+    for name in dates:
+        cols[name] = mmddyyyy(name)
+    for name in money:
+        cols[name] = format_money(name)
+    return df.withColumns(cols) if cols else df
+
+
 def extract_fields(
     df: DataFrame,
     column: str,

@@ -243,6 +243,16 @@ def number_vouchers(
     )
 
 
+def advance_counters(numbered: DataFrame, last_batch: int, last_voucher: Column | int) -> DataFrame:
+    """The batch and voucher counters after an import: the last numbers issued,
+    or the previous values when nothing was imported (one row)."""
+    last = last_voucher if isinstance(last_voucher, Column) else F.lit(last_voucher)
+    return numbered.agg(
+        F.greatest(F.coalesce(F.max("batch_nbr"), F.lit(last_batch)), F.lit(last_batch)).cast("bigint").alias("last_batch"),
+        F.greatest(F.coalesce(F.max("voucher_nbr"), last.cast("bigint")), last.cast("bigint")).alias("last_voucher"),
+    )
+
+
 def number_distributions(feed: DataFrame, numbered: DataFrame) -> DataFrame:
     """Sequence numbers of the ``G`` and ``E`` lines of accepted ``A`` vouchers,
     from 1 in file order, counted apart for each record type."""

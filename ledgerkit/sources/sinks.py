@@ -54,6 +54,11 @@ def write_observed(df: DataFrame, path: str, name: str, mode: str = "errorifexis
     return int(obs.get["rows"])
 
 
+def write_table(df: DataFrame, location: str, name: str, mode: str = "errorifexists") -> int:
+    """Write table ``name`` under ``location`` and return the rows written."""
+    return write_observed(df, os.path.join(location, f"{name}.parquet"), name, mode)
+
+
 def new_version_id(run_ts: dt.datetime | None = None) -> str:
     stamp = (run_ts or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"

@@ -19,8 +19,22 @@ def table_path(location: str, name: str) -> str:
     return os.path.join(location, f"{name}.parquet")
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, location: str, name: str, declared: bool = True) -> DataFrame:
-    """Read table ``name`` of the firm stored at ``location``."""
+    """Read table ``name`` of the firm stored at ``location``.
+
+    ``location`` is a folder of Parquet datasets, or ``catalog:<database>`` for
+    tables registered in the session catalog; either way the columns are cast to
+    the declared schema.
+    """
+    if location.startswith(CATALOG_PREFIX):
+        df = spark.table(f"{location[len(CATALOG_PREFIX):]}.{name}")
+        schema = SCHEMAS.get(name)
+        if not declared or schema is None:
+            return df
+        return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     reader = spark.read
     if declared and name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
