@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators import build, feed as feedops, verdicts as verdictops
 from ledgerkit.operators.verdicts import MasterData
-from ledgerkit.session import ensure_checkpoint_dir
+from ledgerkit.session import stage
 from ledgerkit.sources.sinks import append_partitioned, write_observed
 
 
 @dataclass
 class ImportResult:
-    """The lazily planned outputs of one import."""
+    """The outputs of one import; the gate, the verdicts and the numbering are staged."""
 
     gate: DataFrame
     verdicts: DataFrame
@@ -68,16 +68,18 @@ def plan_import(
     last_batch: int = build.DEFAULT_LAST_BATCH,
     last_voucher=None,
 ) -> ImportResult:
-    """Plan every output of an import over ``feed`` without running it.
-
-    ``on_duplicate='rename'`` accepts already-posted invoices (the builders then
-    keep the numbers as given; see :func:`ledgerkit.operators.lookups.rename_duplicates`
-    for the new names).  With ``allow_partial=False`` a file imports only when
-    all its vouchers pass.
+    """Plan every output of an import over ``feed``.
+
+    The file gate, the verdicts and the numbering feed many outputs, so each is
+    written once to the shared folder (:func:`ledgerkit.session.stage`); the
+    outputs themselves stay lazy.  ``on_duplicate='rename'`` accepts
+    already-posted invoices (the builders then keep the numbers as given; see
+    :func:`ledgerkit.operators.lookups.rename_duplicates` for the new names).
+    With ``allow_partial=False`` a file imports only when all its vouchers pass.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    gate = feedops.file_gate(feed)
-    verdicts = verdictops.voucher_verdicts(feed, masters, gate, on_duplicate)
+    gate = stage(feedops.file_gate(feed))
+    verdicts = stage(verdictops.voucher_verdicts(feed, masters, gate, on_duplicate))
     summary = verdictops.import_summary(feed, gate, verdicts)
     if not allow_partial:
         ok_files = summary.filter(F.col("outcome") == F.lit("ok")).select("source_file")
@@ -85,7 +87,7 @@ def plan_import(
     else:
         verdicts_used = verdicts
     last = last_voucher_number(masters.posted_voucher) if last_voucher is None else last_voucher
-    numbered = build.number_vouchers(verdicts_used, last, last_batch)
+    numbered = stage(build.number_vouchers(verdicts_used, last, last_batch))
     vouchers = build.build_ap_vouchers(feed, numbered, masters.ap_vendor).unionByName(
         build.build_trust_vouchers(feed, numbered, masters.ap_vendor, masters.client, masters.matter)
     )
@@ -94,7 +96,7 @@ def plan_import(
     )
     expenses = build.build_expense_distributions(feed, numbered, masters.ap_vendor, masters.client, masters.matter)
     batches = build.batch_headers(numbered, run_ts, title)
-    log = verdictops.reject_log(feed, masters, on_duplicate)
+    log = verdictops.reject_log(feed, masters, on_duplicate, gate=gate, verdicts=verdicts)
     return ImportResult(gate, verdicts, summary, log, numbered, vouchers, gl, expenses, batches)
 
 
@@ -109,8 +111,7 @@ def run_import(
     run_ts: dt.datetime | None = None,
 ) -> dict[str, int]:
     """Run an import and write its tables under ``out_root``; returns rows written per table."""
-    ensure_checkpoint_dir(spark)
-    staged = feed.checkpoint(eager=True)
+    staged = stage(feed)
     result = plan_import(staged, masters, on_duplicate, allow_partial, title, run_ts)
     run_id = uuid.uuid4().hex
     written = {}
