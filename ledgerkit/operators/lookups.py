@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.keys import ci_key, code_key, is_blank, not_blank
 from ledgerkit.functions.parsing import parse_date, parse_number
-from ledgerkit.operators.feed import VOUCHER_KEY, belonging, details, headers
+from ledgerkit.operators.feed import VOUCHER_KEY, details, headers
 from ledgerkit.operators.scope import text_key
 
 DEFAULT_EXPENSE_CODES = ("E0", "E1", "E2", "E3", "E4")
@@ -336,7 +336,6 @@ def trust_overdraw_risk(trust: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "belonging",
     "chart_of_accounts",
     "expense_lines_of_ap",
     "expense_matter_eligibility",

@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from ledgerkit.functions.parsing import date_ok, lenient_number_ok, number_ok, parse_date, parse_number
 from ledgerkit.operators import build, feed as feedops, lookups, verdicts

@@ -6,6 +6,8 @@ the Spark plan; ``odd`` holds nulls, repeated rows and repeated keys.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from ledgerkit.plans import queries
@@ -22,3 +24,42 @@ def test_query_matches_reference_sql(spark, sf_mid, odd_dir, name, which):
     expected = rows_of_duck(duck(folder), sql_text(name))
     got = rows_of_spark(df)
     assert_same(got, expected, f"{name}@{which}")
+
+
+@pytest.mark.parametrize("which", ["mid", "odd"])
+def test_trust_funds_sequential_matches_a_plain_walk(spark, sf_mid, odd_dir, which):
+    """Walk each trust account in file order in plain Python over DuckDB rows."""
+    from decimal import Decimal
+
+    folder = sf_mid if which == "mid" else odd_dir
+    con = duck(folder)
+    resolved = con.execute(
+        "SELECT r.source_file, r.line_no, r.matter_id, upper(rtrim(f.trust_bank)) AS bank, f.invoice_amt, m.trust_accounts "
+        f"FROM ({sql_text('resolve_client_matters')}) r "
+        "JOIN voucher_feed f ON f.source_file = r.source_file AND f.line_no = r.line_no "
+        "JOIN matter m ON m.matter_id = r.matter_id "
+        "WHERE r.record_type = 'T' AND f.trust_bank IS NOT NULL AND f.trust_bank <> '' "
+        "ORDER BY r.source_file, r.line_no"
+    ).fetchall()
+    amounts = dict(
+        ((r[0], r[1]), r[2])
+        for r in con.execute(
+            "SELECT source_file, line_no, invoice_amount FROM "
+            f"({sql_text('trust_funds_shortfall').replace('WHERE balance < invoice_amount', '')})"
+        ).fetchall()
+    )
+    remaining, expected = {}, Counter()
+    for source_file, line_no, matter_id, bank, _text, accounts in resolved:
+        amount = amounts.get((source_file, line_no))
+        if amount is None:
+            continue
+        key = (matter_id, bank)
+        if key not in remaining:
+            balances = [a["balance"] for a in (accounts or []) if (a["bank"] or "").rstrip(" ").upper() == bank]
+            remaining[key] = Decimal(balances[0]) if balances and balances[0] is not None else Decimal(0)
+        ok = remaining[key] >= amount
+        if ok:
+            remaining[key] -= amount
+        expected[(source_file, line_no, matter_id, bank, ok, remaining[key].normalize())] += 1
+    got = rows_of_spark(queries.trust_funds_sequential(spark, folder))
+    assert_same(got, expected, f"trust_funds_sequential@{which}")
