@@ -140,8 +140,8 @@ def price_expenses(
     """Attach schedule, units, multiplier, summarize, amount and amount_source.
 
     The rate is that of the matter's expense schedule and the code, else the
-    standard schedule's; ``literal=True`` always takes the standard schedule's,
-    as the firm's original code does.  A given amount is kept (source ``U``);
+    standard schedule's; ``literal=True`` always takes the standard schedule's
+    (the literal pricing).  A given amount is kept (source ``U``);
     otherwise amount is units times multiplier rounded to 4 places, source ``2``
     on a standard-schedule matter and ``1`` on any other.  The rates table is a
     handful of rows and is broadcast.

@@ -236,8 +236,8 @@ def gl_overdistribution(feed: DataFrame, literal: bool = False) -> DataFrame:
     """``A`` vouchers whose parsed G/L lines total more than the invoice (V17).
 
     A short total or a zero invoice passes; G/L amounts that fail to parse are
-    skipped.  ``literal=True`` tests only invoices numbered ``A``, as the firm's
-    original check does.
+    skipped.  ``literal=True`` keeps the literal variant of the check,
+    which tests only invoices numbered ``A``.
     """
     out = _over_distribution(feed, "G", parse_number("gl_amt"), "gl_total")
     if literal:

@@ -245,7 +245,7 @@ def merge_period_summary(
 
     A row matching a total on all six keys -- nulls equal -- takes the total's
     three measures, a null total included; other rows keep their values and no
-    row is added.  ``literal=True`` behaves as the firm's original statement:
+    row is added.  ``literal=True`` gives the literal refresh:
     keys must be equal and non-null, and the billable total is stored in both
     hour columns.
     """
@@ -257,8 +257,8 @@ def merge_itd_summary(
 ) -> DataFrame:
     """Stored inception-to-date summaries with matched rows refreshed.
 
-    ``literal=True`` stores the billable total in both hour columns, as the
-    firm's original statement does.
+    ``literal=True`` gives the literal refresh, which stores the billable
+    total in both hour columns.
     """
     return _merge(summary, totals, ITD_KEYS, True, literal, with_change)
 
