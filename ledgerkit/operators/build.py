@@ -307,11 +307,21 @@ VOUCHER_COLUMNS = (
 DISTRIBUTION_COLUMNS = ("batch_nbr", "record_nbr", "seq_nbr", "journal_batch", "journal_record", "account_id", "amount")
 
 
-def _numbered_headers(feed: DataFrame, numbered: DataFrame, kind: str) -> DataFrame:
+def _numbered_headers(
+    feed: DataFrame, numbered: DataFrame, kind: str, renames: DataFrame | None = None
+) -> DataFrame:
+    """Numbered headers of one kind; with ``renames`` (source_file, line_no,
+    new_invoice_nbr) a renamed header carries its new invoice number."""
     nums = numbered.filter(F.col("record_type") == F.lit(kind)).select(
         "source_file", "line_no", "batch_nbr", "record_nbr", "voucher_nbr"
     )
-    return feedops.details(feed, kind).join(nums, ["source_file", "line_no"])
+    hdr = feedops.details(feed, kind).join(nums, ["source_file", "line_no"])
+    if renames is None:
+        return hdr
+    new = renames.select("source_file", "line_no", F.col("new_invoice_nbr").alias("__new_invoice"))
+    return hdr.join(new, ["source_file", "line_no"], "left").withColumn(
+        "invoice_nbr", F.coalesce(F.col("__new_invoice"), F.col("invoice_nbr"))
+    ).drop("__new_invoice")
 
 
 def _voucher_common(invoice: Column, due: Column, discount: Column) -> dict[str, Column]:
@@ -334,14 +344,16 @@ def build_ap_vouchers(
     ap_vendor: DataFrame,
     ap_accounts: Sequence[str] = feedops.DEFAULT_AP_ACCOUNTS,
     default_discount_account: int = DEFAULT_DISCOUNT_ACCOUNT,
+    renames: DataFrame | None = None,
 ) -> DataFrame:
     """Voucher rows of accepted ``A`` vouchers.
 
     Separate-check flag and A/P account come from the feed when given, else
     from the vendor's effective terms; the 1099 flag and discount account from
-    the terms; dates as :func:`payment_dates`.
+    the terms; dates as :func:`payment_dates`.  ``renames`` gives the new invoice
+    numbers of already-posted invoices when duplicates are renamed.
     """
-    hdr = lookups.resolve_vendors(_numbered_headers(feed, numbered, "A"), ap_vendor)
+    hdr = lookups.resolve_vendors(_numbered_headers(feed, numbered, "A", renames), ap_vendor)
     terms = effective_vendor_terms(ap_vendor, ap_accounts, default_discount_account).select(
         "vendor_id",
         F.col("ap_account").alias("__t_ap"),
@@ -369,12 +381,17 @@ def build_ap_vouchers(
 
 
 def build_trust_vouchers(
-    feed: DataFrame, numbered: DataFrame, ap_vendor: DataFrame, client: DataFrame, matter: DataFrame
+    feed: DataFrame,
+    numbered: DataFrame,
+    ap_vendor: DataFrame,
+    client: DataFrame,
+    matter: DataFrame,
+    renames: DataFrame | None = None,
 ) -> DataFrame:
     """Voucher rows of accepted ``T`` vouchers, paid from the named trust bank or
     the covering account of the matter.  Separate-check and 1099 flags always
     come from the vendor."""
-    hdr = lookups.resolve_vendors(_numbered_headers(feed, numbered, "T"), ap_vendor)
+    hdr = lookups.resolve_vendors(_numbered_headers(feed, numbered, "T", renames), ap_vendor)
     hdr = lookups.resolve_client_matter(hdr, client, matter).withColumn("invoice_amount", parse_number("invoice_amt"))
     invoice, due, discount = payment_dates(hdr)
     cols = _voucher_common(invoice, due, discount)

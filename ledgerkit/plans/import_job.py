@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.operators import build, feed as feedops, verdicts as verdictops
+from ledgerkit.operators import build, feed as feedops, lookups, verdicts as verdictops
 from ledgerkit.operators.verdicts import MasterData
 from ledgerkit.session import stage
 from ledgerkit.sources.sinks import append_partitioned, write_observed
@@ -73,8 +73,8 @@ def plan_import(
     The file gate, the verdicts and the numbering feed many outputs, so each is
     written once to the shared folder (:func:`ledgerkit.session.stage`); the
     outputs themselves stay lazy.  ``on_duplicate='rename'`` accepts
-    already-posted invoices (the builders then keep the numbers as given; see
-    :func:`ledgerkit.operators.lookups.rename_duplicates` for the new names).
+    already-posted invoices under new numbers (see
+    :func:`ledgerkit.operators.lookups.rename_duplicates`).
     With ``allow_partial=False`` a file imports only when all its vouchers pass.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -88,8 +88,11 @@ def plan_import(
         verdicts_used = verdicts
     last = last_voucher_number(masters.posted_voucher) if last_voucher is None else last_voucher
     numbered = stage(build.number_vouchers(verdicts_used, last, last_batch))
-    vouchers = build.build_ap_vouchers(feed, numbered, masters.ap_vendor).unionByName(
-        build.build_trust_vouchers(feed, numbered, masters.ap_vendor, masters.client, masters.matter)
+    renames = None
+    if on_duplicate == "rename":
+        renames = lookups.rename_duplicates(feed, masters.ap_vendor, masters.posted_voucher)
+    vouchers = build.build_ap_vouchers(feed, numbered, masters.ap_vendor, renames=renames).unionByName(
+        build.build_trust_vouchers(feed, numbered, masters.ap_vendor, masters.client, masters.matter, renames)
     )
     gl = build.build_gl_distributions(feed, numbered, masters.chart).unionByName(
         build.build_default_gl_distributions(feed, numbered, masters.ap_vendor)

@@ -32,3 +32,20 @@ def test_import_without_partial_files(spark, sf_mid):
     ok_files = strict.summary.filter(F.col("outcome") == "ok").select("source_file")
     numbered_files = strict.numbered.select("source_file").distinct()
     assert numbered_files.join(ok_files, "source_file", "left_anti").count() == 0
+
+
+def test_rename_mode_accepts_posted_invoices_under_new_numbers(spark, sf_mid):
+    t = Tables(spark, sf_mid)
+    masters = MasterData.of(spark, t.ap_vendor, t.posted_voucher, t.client, t.matter)
+    strict = plan_import(t.voucher_feed, masters)
+    renamed = plan_import(t.voucher_feed, masters, on_duplicate="rename")
+    assert renamed.numbered.count() >= strict.numbered.count()
+    posted = t.posted_voucher.select(F.upper(F.rtrim("invoice_nbr")).alias("k"), "vendor_id", "invoice_date")
+    clashes = renamed.vouchers.join(
+        posted,
+        (F.upper(F.rtrim(renamed.vouchers.invoice_nbr)) == posted.k)
+        & (renamed.vouchers.vendor_id == posted.vendor_id)
+        & (renamed.vouchers.invoice_date == posted.invoice_date),
+    )
+    assert clashes.count() == 0
+    assert renamed.vouchers.filter(F.col("invoice_nbr").rlike("_[1-9][0-9]*$")).count() > 0
