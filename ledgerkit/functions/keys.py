@@ -64,6 +64,12 @@ def code_key(c: Column | str, width: int = CODE_WIDTH) -> Column:
     than the width keeps its last characters.  Blank codes get a null key, so they
     never match a master row.
     """
+    name = plain_name(c)
+    if name:
+        return F.expr(
+            f"CASE WHEN {name} IS NULL OR {name} = '' THEN CAST(NULL AS STRING) "
+            f"ELSE upper(substring(concat('{'0' * width}', rtrim({name})), -{width}, {width})) END"
+        )
     c = _col(c)
     padded = F.concat(F.lit("0" * width), F.rtrim(c))
     key = F.upper(F.substring(padded, -width, width))

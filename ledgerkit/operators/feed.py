@@ -78,7 +78,8 @@ NUMBER_COLUMNS = ("invoice_amt", "non_disc_amt", "gl_amt", "exp_units", "exp_amo
 
 
 def _type(*kinds: str) -> Column:
-    return F.coalesce(F.col("record_type").isin(list(kinds)), F.lit(False))
+    listed = ", ".join(f"'{k}'" for k in kinds)
+    return F.expr(f"coalesce(record_type IN ({listed}), false)")
 
 
 def headers(feed: DataFrame) -> DataFrame:
