@@ -7,13 +7,74 @@ and token ids, are given as SHA-256 digests, so that runs can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm import bpe, decontamination, ngram_join
+from ledgerkit.llm import (
+    bpe,
+    decontamination,
+    licences,
+    line_dedup,
+    ngram_join,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+    warc,
+)
 from ledgerkit.llm.documents import read_corpus_table
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data per document: counts by strict kind, a digest of their spans, and all spans as text."""
+    found = personal_data.find_personal_data(read_corpus_table(spark, folder, "documents"))
+    ranked = [x.name for x in (*personal_data.BASE, *personal_data.WEAK)]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"])), ",")
+
+    both = F.sort_array(
+        F.transform(
+            F.concat("base", "added"),
+            lambda x: F.struct(
+                x["start"].alias("start"),
+                F.array_position(F.array(*map(F.lit, ranked)), x["kind"]).alias("rank"),
+                x["kind"].alias("kind"),
+                x["stop"].alias("stop"),
+            ),
+        )
+    )
+    kinds = F.transform("base", lambda x: x["kind"])
+    counts = (
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind.name))).cast("bigint").alias(f"n_{kind.name}")
+        for kind in personal_data.BASE
+    )
+    return found.select(
+        "doc_id", *counts, F.sha2(joined(F.col("base")).cast("binary"), 256).alias("base_sha256"), joined(both).alias("spans")
+    )
+
+
+def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per document, how many of them ten documents or more share, and a digest of what stays."""
+    kept = line_dedup.without_shared_lines(
+        read_corpus_table(spark, folder, "documents").select("doc_id", "text"), min_documents=10, min_chars=1
+    )
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Length and repetition of each document, and whether it is kept."""
+    return quality_rules.judge_documents(read_corpus_table(spark, folder, "documents")).drop("host", "digest")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Web pages as read back from the WARC archives they were written to."""
+    index = warc.write_archives(read_corpus_table(spark, folder, "pages"), min_bytes=0)
+    records = warc.read_records(index)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by at least 90 percent common runs of three words."""
     groups = ngram_join.similar_documents(read_corpus_table(spark, folder, "documents"), size=3, percent=90)
@@ -45,3 +106,26 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in the documents, with the licence each names."""
+    return licences.find_licences(read_corpus_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document by a network that learns from four fifths of the labelled ones.
+
+    The fifth that a checksum of the id picks is held out, to measure the network by.
+    """
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    network = quality_classifier.fit_quality(docs, read_corpus_table(spark, folder, "labels").where(~held_out))
+    return quality_classifier.score_quality(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of about fifty words or more that an earlier document has too."""
+    return substring_dedup.repeated_passages(read_corpus_table(spark, folder, "documents"), min_words=50).drop("digest")
