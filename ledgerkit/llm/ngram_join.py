@@ -249,7 +249,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     meetings = own.select(F.col("doc_id").alias("node"), F.explode(F.array_distinct("places")).alias("place"))
 
     hubs = meetings.groupBy("place").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    near = stage(meetings.join(hubs, "place").where("node <> b").select(F.col("node").alias("a"), "b").distinct())
+    # Most places have one document; only the others are needed from here on.
+    met = stage(meetings.join(hubs, "place").select("place", "node", F.col("b").alias("hub")))
+    near = stage(met.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -260,7 +262,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     links = stage(_similar(near, sets, percent))
     joined = stage(connected_components(links))
 
-    labelled = meetings.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = met.drop("hub").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_places = (
         labelled.groupBy("place")
         .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
