@@ -30,6 +30,8 @@ RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payl
 MAX_GAP = 64 << 10
 MAX_READ = 8 << 20
 
+_STRETCH = 64 << 20
+
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ARROW_RECORD = pa.schema(
     [
@@ -162,7 +164,8 @@ def joined_ranges(records: list[tuple[int, int]], max_gap: int = MAX_GAP, max_re
 def read_records(index: DataFrame, max_gap: int = MAX_GAP, max_read: int = MAX_READ) -> DataFrame:
     """The records that the rows of ``index`` point to, whole or filtered: page_id, url, record_type and so on.
 
-    The ranges are dealt out by archive and stretch of 64 MB and read in order.
+    The ranges are dealt out by archive and stretch of 64 MB and read in order,
+    by as many tasks as the records' bytes call for: the index itself is small.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,5 +182,8 @@ def read_records(index: DataFrame, max_gap: int = MAX_GAP, max_read: int = MAX_R
                         rows = [parse_record(data[at - start : at - start + n]) for at, n in members]
                         yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_RECORD)
 
-    ranges = index.select("archive", "offset", "length").repartition("archive", F.expr("offset div 67108864"))
+    total = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, total // _STRETCH)
+    ranges = index.select("archive", "offset", "length")
+    ranges = ranges.repartition(tasks, "archive", F.floor(F.col("offset") / _STRETCH))
     return ranges.sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD)
