@@ -32,7 +32,7 @@ LENIENT_NUMBER = (
 )
 
 _US = r"^\d{1,2}/\d{1,2}/(\d{2}|\d{4})$"
-_ISO = r"^\d{4}-\d{1,2}-\d{1,2}$"
+_ISO = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def _strip(c: Column) -> Column:
@@ -50,7 +50,7 @@ def _date_sql(name: str) -> str:
     year4 = f"regexp_replace(regexp_replace({name}, r'/([5-9][0-9])$', '/19$1'), r'/([0-4][0-9])$', '/20$1')"
     return (
         f"CASE WHEN {name} RLIKE r'{_US}' THEN try_to_date({year4}, 'M/d/yyyy') "
-        f"WHEN {name} RLIKE r'{_ISO}' THEN try_to_date({name}, 'yyyy-M-d') END"
+        f"WHEN {name} RLIKE r'{_ISO}' THEN try_to_date({name}, 'yyyy-MM-dd') END"
     )
 
 
@@ -100,7 +100,7 @@ def parse_date(c: Column | str) -> Column:
         return F.expr(_date_sql(name))
     c = _col(c)
     return F.when(c.rlike(_US), F.try_to_date(_four_digit_year(c), "M/d/yyyy")).when(
-        c.rlike(_ISO), F.try_to_date(c, "yyyy-M-d")
+        c.rlike(_ISO), F.try_to_date(c, "yyyy-MM-dd")
     )
 
 

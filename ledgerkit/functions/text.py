@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,11 @@ def listing_narrative(c: Column | str, max_chars: int = LISTING_NARRATIVE_CHARS)
     return F.replace(F.substring(_col(c), 1, max_chars), F.lit("\n"), F.lit(" "))
 
 
+def moment(run_ts: dt.datetime) -> Column:
+    """A fixed point in time; one without a time zone is in UTC, wherever the job is started."""
+    return F.lit(run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+
+
 def strip_apostrophes(c: Column | str) -> Column:
     """Imported memos, notes and narratives are stored without apostrophes."""
     return F.replace(_col(c), F.lit("'"), F.lit(""))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.keys import ci_key, is_blank, not_blank
 from ledgerkit.functions.parsing import parse_date, parse_number
-from ledgerkit.functions.text import strip_apostrophes
+from ledgerkit.functions.text import moment, strip_apostrophes
 from ledgerkit.operators import feed as feedops
 from ledgerkit.operators import lookups
 from ledgerkit.operators.feed import VOUCHER_KEY
@@ -525,7 +525,7 @@ def batch_headers(numbered: DataFrame, run_ts: dt.datetime, title: str = DEFAULT
         F.lit("U").alias("status"),
         "record_count",
         F.lit(1).cast("bigint").alias("user_id"),
-        F.lit(run_ts).cast("timestamp").alias("created_at"),
+        moment(run_ts).alias("created_at"),
         F.lit(None).cast("bigint").alias("journal_batch"),
         F.lit(None).cast("bigint").alias("expense_batch"),
     )

@@ -222,15 +222,22 @@ def _detail_totals(feed: DataFrame, kind: str, amount: Column, name: str) -> Dat
 
 
 def _over_distribution(feed: DataFrame, kind: str, amount: Column, name: str) -> DataFrame:
+    """Headers whose details total more than they name.
+
+    Totals are compared as summed, with more digits than an amount has; a total
+    that no amount can hold is reported as null.
+    """
     hdr = details(feed, "A").select(
         "source_file", "line_no", *VOUCHER_KEY[1:], parse_number("invoice_amt").alias("invoice_amount")
     ).filter(F.col("invoice_amount").isNotNull())
     totals = _detail_totals(feed, kind, amount, name)
     joined = hdr.join(totals, list(VOUCHER_KEY), "left")
-    total = F.coalesce(F.col(name), F.lit(0)).cast(MONEY)
+    total = F.coalesce(F.col(name), F.lit(0))
     inv = F.col("invoice_amount")
     over = ((inv > 0) & (total > inv)) | ((inv < 0) & (total < inv))
-    return joined.select("source_file", "line_no", "invoice_nbr", "invoice_amount", total.alias(name)).filter(over)
+    return joined.filter(over).select(
+        "source_file", "line_no", "invoice_nbr", "invoice_amount", total.try_cast(MONEY).alias(name)
+    )
 
 
 def gl_overdistribution(feed: DataFrame, literal: bool = False) -> DataFrame:

@@ -326,12 +326,13 @@ def trust_overdraw_risk(trust: DataFrame) -> DataFrame:
         rows.groupBy("source_file", "matter_id", "bank")
         .agg(
             F.count(F.lit(1)).alias("voucher_count"),
-            F.sum("invoice_amount").cast("decimal(19,4)").alias("total_amount"),
+            F.sum("invoice_amount").alias("total_amount"),
             F.max("balance").alias("balance"),
             F.max("invoice_amount").alias("__largest"),
         )
         .filter((F.col("total_amount") > F.col("balance")) & (F.col("__largest") <= F.col("balance")))
         .drop("__largest")
+        .withColumn("total_amount", F.col("total_amount").try_cast("decimal(19,4)"))
     )
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.keys import ci_key
+from ledgerkit.functions.text import moment
 from ledgerkit.operators.scope import (
     DEFAULT_AGREEMENTS,
     DEFAULT_SOURCE,
@@ -348,7 +349,7 @@ def repair_billable_time(
 def audit_rows(change_counts: DataFrame, actor: str, run_ts: dt.datetime) -> DataFrame:
     """Audit-log rows of one run: ``<table>: <n> rows changed`` per rewritten table."""
     return change_counts.select(
-        F.lit(run_ts).cast("timestamp").alias("logged_at"),
+        moment(run_ts).alias("logged_at"),
         F.lit(actor).alias("actor"),
         F.concat(
             F.col("table_name"), F.lit(": "), F.col("changed").cast("string"), F.lit(" rows changed")

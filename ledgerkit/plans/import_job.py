@@ -16,8 +16,6 @@ Nothing is written for a file without an accepted voucher.
 from __future__ import annotations
 
 import datetime as dt
-import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +24,15 @@ from pyspark.sql import functions as F
 from ledgerkit.operators import build, feed as feedops, lookups, verdicts as verdictops
 from ledgerkit.operators.verdicts import MasterData
 from ledgerkit.session import stage
-from ledgerkit.sources.sinks import append_partitioned, write_observed
+from ledgerkit.sources.sinks import (
+    next_version_id,
+    publish_version,
+    published_tables,
+    version_path,
+    write_observed,
+)
+
+COUNTERS = "counters"
 
 
 @dataclass
@@ -77,7 +83,7 @@ def plan_import(
     :func:`ledgerkit.operators.lookups.rename_duplicates`).
     With ``allow_partial=False`` a file imports only when all its vouchers pass.
     """
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     gate = stage(feedops.file_gate(feed))
     verdicts = stage(verdictops.voucher_verdicts(feed, masters, gate, on_duplicate))
     summary = verdictops.import_summary(feed, gate, verdicts)
@@ -113,12 +119,28 @@ def run_import(
     title: str = build.DEFAULT_BATCH_TITLE,
     run_ts: dt.datetime | None = None,
 ) -> dict[str, int]:
-    """Run an import and write its tables under ``out_root``; returns rows written per table."""
-    staged = stage(feed)
-    result = plan_import(staged, masters, on_duplicate, allow_partial, title, run_ts)
-    run_id = uuid.uuid4().hex
-    written = {}
-    for name, df in result.outputs().items():
-        written[name] = write_observed(df, os.path.join(out_root, name, f"run_id={run_id}"), name)
-    append_partitioned(result.reject_log, os.path.join(out_root, "reject_log"), run_id)
-    return written
+    """Run an import and publish its tables under ``out_root``; returns rows written per table.
+
+    Batch and voucher numbers run on from the last published import.  The
+    tables, the reject log and the new counters are published as one version,
+    so a run that stops leaves nothing visible and issues no numbers.  Read a
+    table of all imports with :func:`ledgerkit.sources.sinks.published_rows`.
+    Imports into one folder are run one after another.
+    """
+    last_batch, last_voucher = build.DEFAULT_LAST_BATCH, masters.posted_voucher.agg(F.max("voucher_nbr")).first()[0] or 0
+    published = published_tables(spark, out_root)
+    if published:
+        counters = spark.read.parquet(published[COUNTERS]).first()
+        last_batch, last_voucher = counters["last_batch"], max(last_voucher, counters["last_voucher"])
+    result = plan_import(
+        stage(feed), masters, on_duplicate, allow_partial, title, run_ts, last_batch=last_batch, last_voucher=last_voucher
+    )
+    version = next_version_id(spark, out_root)
+    tables = result.outputs() | {
+        "reject_log": result.reject_log,
+        COUNTERS: build.advance_counters(result.numbered, last_batch, last_voucher),
+    }
+    paths = {name: version_path(out_root, version, name) for name in tables}
+    written = {name: write_observed(df, paths[name], name) for name, df in tables.items()}
+    publish_version(spark, out_root, version, paths)
+    return {name: written[name] for name in result.outputs()}

@@ -124,7 +124,7 @@ def billable_time_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repair_audit_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     changes = _repair_result(_t(spark, sf_dir)).change_counts()
-    run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    run_ts = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     return repair.audit_rows(changes, ACTOR, run_ts)
 
 
@@ -418,5 +418,5 @@ def build_expense_distributions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def voucher_batch_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
-    run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    run_ts = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     return build.batch_headers(_numbered(spark, t), run_ts)

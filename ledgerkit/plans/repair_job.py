@@ -3,8 +3,8 @@
 The job reads the eight tables with their declared schemas, plans the repair
 (:func:`ledgerkit.operators.repair.repair_billable_time`), writes the five
 rewritten tables into one new version folder of the warehouse -- counting rows
-written and rows changed in the same pass -- publishes the version, and
-appends one audit-log row per rewritten table.  Billed time is never written.
+written and rows changed in the same pass -- adds one audit-log row per
+rewritten table, and publishes the version.  Billed time is never written.
 
 Tables already rewritten by an earlier published run are read from the
 warehouse, so a rerun after a completed run changes nothing, and a run stopped
@@ -14,7 +14,6 @@ before publishing leaves no trace in the published state.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,8 +24,7 @@ from ledgerkit.operators.scope import DEFAULT_AGREEMENTS, DEFAULT_SOURCE
 from ledgerkit.schemas import SCHEMAS
 from ledgerkit.session import stage
 from ledgerkit.sources.sinks import (
-    append_audit_log,
-    new_version_id,
+    next_version_id,
     publish_version,
     published_tables,
     version_path,
@@ -34,7 +32,7 @@ from ledgerkit.sources.sinks import (
 from ledgerkit.sources.tables import Tables
 
 REWRITTEN = ("time_entry", "batch_detail", "unbilled_time", "fee_period_summary", "fee_itd_summary")
-AUDIT_LOG_DIR = "audit_log"
+AUDIT_LOG = "audit_log"
 DEFAULT_ACTOR = "ledgerkit repair"
 
 
@@ -61,11 +59,11 @@ def run_repair(
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
     """Run one repair; returns (table_name, rows, changed) per rewritten table."""
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     t = current_tables(spark, location, warehouse)
     # The hit detail ids feed two rewrites; they are materialized once.
     linked = stage(hit_details(t["time_link"], t["time_entry"], t["matter"], source, agreements))
-    version = new_version_id(run_ts)
+    version = next_version_id(spark, warehouse)
     written: dict[str, str] = {}
     counts = []
 
@@ -98,7 +96,9 @@ def run_repair(
     )
     for name in ("fee_period_summary", "fee_itd_summary"):
         write(name, second.tables()[name])
-    publish_version(spark, warehouse, version, written)
     summary = spark.createDataFrame(counts, "table_name string, rows bigint, changed bigint")
-    append_audit_log(audit_rows(summary, actor, run_ts), os.path.join(warehouse, AUDIT_LOG_DIR))
+    # The log belongs to the version: both appear together or not at all.
+    written[AUDIT_LOG] = version_path(warehouse, version, AUDIT_LOG)
+    audit_rows(summary, actor, run_ts).write.mode("errorifexists").parquet(written[AUDIT_LOG])
+    publish_version(spark, warehouse, version, written)
     return summary

@@ -10,15 +10,13 @@ overwritten.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-
-from ledgerkit.schemas import AUDIT_LOG
+from pyspark.sql.utils import AnalysisException
 
 MANIFESTS = "_manifests"
 VERSIONS = "versions"
@@ -59,9 +57,22 @@ def write_table(df: DataFrame, location: str, name: str, mode: str = "errorifexi
     return write_observed(df, os.path.join(location, f"{name}.parquet"), name, mode)
 
 
-def new_version_id(run_ts: dt.datetime | None = None) -> str:
-    stamp = (run_ts or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+def _manifests(spark: SparkSession, root: str) -> DataFrame | None:
+    """Tables of all published versions, or None before the first; an unreadable manifest is an error."""
+    reader = spark.read.schema("version string, table_name string, path string").option("mode", "FAILFAST")
+    try:
+        return reader.json(os.path.join(root, MANIFESTS, "*"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def next_version_id(spark: SparkSession, root: str) -> str:
+    """An id that sorts after every published version, whatever time its run is given."""
+    known = _manifests(spark, root)
+    last = known.agg(F.max("version")).first()[0] if known else None
+    return f"{int(last.split('-')[0]) + 1 if last else 1:012d}-{uuid.uuid4().hex[:8]}"
 
 
 def version_path(root: str, version: str, table: str) -> str:
@@ -77,21 +88,16 @@ def publish_version(spark: SparkSession, root: str, version: str, tables: Mappin
 
 def published_tables(spark: SparkSession, root: str) -> dict[str, str] | None:
     """Paths of the newest published version's tables, or None before the first."""
-    manifests = os.path.join(root, MANIFESTS)
-    try:
-        entries = spark.read.schema("version string, table_name string, path string").json(manifests + "/*")
-    except Exception:
+    entries = _manifests(spark, root)
+    if entries is None:
         return None
     latest = entries.agg(F.max("version").alias("v"))
     rows = entries.join(latest, entries["version"] == latest["v"]).select("table_name", "path").collect()
     return {r["table_name"]: r["path"] for r in rows} or None
 
 
-def append_audit_log(rows: DataFrame, path: str) -> None:
-    """Append audit-log rows (logged_at, actor, comment)."""
-    rows.select([F.col(f.name).cast(f.dataType) for f in AUDIT_LOG.fields]).write.mode("append").parquet(path)
-
-
-def append_partitioned(df: DataFrame, path: str, run_id: str) -> None:
-    """Append rows tagged with the run that produced them, partitioned by run."""
-    df.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(path)
+def published_rows(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The rows that all published versions together hold of a table, such as a log; None before the first."""
+    entries = _manifests(spark, root)
+    paths = [r["path"] for r in entries.where(F.col("table_name") == table).collect()] if entries else []
+    return spark.read.parquet(*sorted(paths)) if paths else None

@@ -58,7 +58,8 @@ def judge_batch(
     feed_schema = SCHEMAS["voucher_feed"]
     # Staged rows are partitioned by file, so reading back the rows of pending
     # files prunes to their folders instead of scanning everything staged.
-    batch.select(feed_schema.fieldNames()).write.mode("overwrite").partitionBy("source_file").parquet(
+    rows = batch.where("line_no is not null").select(feed_schema.fieldNames())  # manifests have no line
+    rows.write.mode("overwrite").partitionBy("source_file").parquet(
         os.path.join(staging, f"batch={batch_id}")
     )
     staged_schema = T.StructType(
@@ -98,6 +99,9 @@ def start_gate_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
+    # A manifest may land after the last rows of its file, so manifests are part of the stream: each wakes the gate.
+    landed = spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(manifests)
+    rows = rows.unionByName(landed.select("source_file"), allowMissingColumns=True)
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, batch_id: judge_batch(df, batch_id, staging, manifests, gate)
     )

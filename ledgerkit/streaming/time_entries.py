@@ -1,17 +1,14 @@
 """Reflag time entries continuously as they are recorded.
 
-Entries land as Parquet files in a folder and are read as a stream in arrival
-(``entered_at``) order.  Each micro-batch joins the static matter table,
-flags in-scope entries ``N`` exactly as the batch repair does, and appends the
-rows to the output table.  The watermark is on ``entered_at``, the time a row
-was recorded, so entries whose work date lies months back are not late and are
-processed like any other.
-
-Repeated rows of one entry are identical, so they share ``entered_at``;
-``dropDuplicatesWithinWatermark`` keeps only the first even when the copies land
-in different micro-batches, and its state is dropped once the watermark has
-passed.  The parquet sink and the checkpoint make the output exactly-once: a
-restart neither loses nor repeats an entry.
+Entries land as Parquet files in a folder and are read as a stream, in whatever
+order they arrive.  Each micro-batch joins the static matter table and flags
+in-scope entries ``N`` exactly as the batch repair does.
+
+An entry may land again, months later.  Its copies are identical and so share
+``entered_at``; the output is kept by batch and by month of ``entered_at``, and
+a batch leaves out the entries that its months already hold.  No entry is ever
+too late.  A batch that is run again replaces its own rows, so a restart neither
+loses nor repeats an entry.
 """
 
 from __future__ import annotations
@@ -20,33 +17,50 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
-from ledgerkit.operators.scope import DEFAULT_AGREEMENTS, DEFAULT_SOURCE, nonbillable_matters, source_matches
+from ledgerkit.operators.repair import reflag_time_entries
+from ledgerkit.operators.scope import DEFAULT_AGREEMENTS, DEFAULT_SOURCE
 from ledgerkit.schemas import SCHEMAS
 
-DEFAULT_WATERMARK = "7 days"
+MONTH = "entered_month"
 
 
-def reflag_stream(
-    entries: DataFrame,
-    matter: DataFrame,
-    source: str = DEFAULT_SOURCE,
-    agreements: Sequence[str] = DEFAULT_AGREEMENTS,
-    watermark: str = DEFAULT_WATERMARK,
-) -> DataFrame:
-    """The streaming counterpart of ``reflag_time_entries``.
+def append_new_entries(
+    batch: DataFrame, batch_id: int, matter: DataFrame, output: str, source: str, agreements: Sequence[str]
+) -> None:
+    """The body of one micro-batch: reflag its entries and write those the output lacks."""
+    spark = batch.sparkSession
+    fresh = batch.withColumn(MONTH, F.date_format("entered_at", "yyyy-MM"))
+    months = [row[0] for row in fresh.select(MONTH).distinct().collect()]
+    earlier = _written(spark, output)
+    if earlier is not None:
+        held = earlier.where((F.col("batch") != batch_id) & F.col(MONTH).isin(months)).select("entry_id")
+        fresh = fresh.join(held, "entry_id", "left_anti")
+    flagged = reflag_time_entries(fresh.drop(MONTH), matter, source, agreements)
+    flagged.withColumn(MONTH, F.date_format("entered_at", "yyyy-MM")).write.mode("overwrite").partitionBy(MONTH).parquet(
+        f"{output}/batch={batch_id}"
+    )
 
-    ``entries`` is a streaming DataFrame of time entries; ``matter`` a static
-    table, joined to the stream without a shuffle of the stream when small.
-    """
-    nb = nonbillable_matters(matter, agreements).select("matter_id", F.lit(True).alias("__nb"))
-    distinct = entries.withWatermark("entered_at", watermark).dropDuplicatesWithinWatermark(["entry_id"])
-    joined = distinct.join(nb, "matter_id", "left")
-    hit = F.coalesce(F.col("__nb"), F.lit(False)) & source_matches(source)
-    new_flag = F.when(hit, F.lit("N")).otherwise(F.col("billable_flag"))
+
+def _written(spark: SparkSession, output: str) -> DataFrame | None:
+    """All rows of the output with their batch and month, or None before the first."""
+    schema = T.StructType([*SCHEMAS["time_entry"].fields, T.StructField("batch", T.LongType()), T.StructField(MONTH, T.StringType())])
+    try:
+        return spark.read.schema(schema).option("basePath", output).parquet(f"{output}/batch=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_reflagged(spark: SparkSession, output: str) -> DataFrame:
+    """The stream's output table: each landed entry once."""
+    written = _written(spark, output)
     columns = SCHEMAS["time_entry"].fieldNames()
-    return joined.select([new_flag.alias(c) if c == "billable_flag" else F.col(c) for c in columns])
+    return spark.createDataFrame([], SCHEMAS["time_entry"]) if written is None else written.select(columns)
 
 
 def start_reflag_stream(
@@ -58,9 +72,9 @@ def start_reflag_stream(
     source: str = DEFAULT_SOURCE,
     files_per_batch: int = 1,
     available_now: bool = True,
-    watermark: str = DEFAULT_WATERMARK,
+    agreements: Sequence[str] = DEFAULT_AGREEMENTS,
 ) -> StreamingQuery:
-    """Start the stream from ``landing`` into the Parquet table at ``output``.
+    """Start the stream from ``landing`` into the table at ``output``, which :func:`read_reflagged` reads.
 
     With ``available_now`` the query processes what has landed, in batches of
     ``files_per_batch`` files, and stops; otherwise it keeps running.
@@ -70,7 +84,8 @@ def start_reflag_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
-    out = reflag_stream(entries, matter, source, watermark=watermark)
-    writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    writer = entries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, batch_id: append_new_entries(df, batch_id, matter, output, source, agreements)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(output)
+    return writer.start()

@@ -67,6 +67,15 @@ def test_gl_overdistribution_cases(spark):
     assert feedops.gl_overdistribution(lit, literal=True).count() == 1
 
 
+def test_a_total_no_amount_can_hold_fails_its_own_voucher_only(spark):
+    def voucher(nbr, amount):
+        line = {"record_type": "G", "vendor_code": "3", "invoice_nbr": nbr, "gl_amt": amount}
+        return [{"record_type": "A", "vendor_code": "3", "invoice_nbr": nbr, "invoice_amt": "10"}, line, line]
+
+    over = feedops.gl_overdistribution(feed(spark, voucher("big", "999999999999999") + voucher("fits", "5")))
+    assert [(r.line_no, r.gl_total) for r in over.collect()] == [(2, None)]
+
+
 def test_duplicates_in_file_ignore_dates_and_compare_raw(spark):
     rows = [{**A, "invoice_nbr": "X", "invoice_date": "1/1/2020"},
             {**A, "invoice_nbr": "X", "invoice_date": "2/1/2020"},

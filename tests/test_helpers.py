@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.parsing import coerce_columns
-from ledgerkit.functions.text import extract_fields, format_money, format_report
+from ledgerkit.functions.parsing import coerce_columns, date_ok
+from ledgerkit.functions.text import extract_fields, format_money, format_report, moment
 from ledgerkit.operators.build import advance_counters
 from ledgerkit.sources.sinks import write_table
 from ledgerkit.sources.tables import read_table
@@ -55,3 +57,19 @@ def test_write_and_read_tables(spark, sf_small, tmp_path):
     matter.createOrReplaceGlobalTempView("matter")
     from_catalog = read_table(spark, "catalog:global_temp", "matter")
     assert from_catalog.columns == matter.columns and from_catalog.count() == matter.count()
+
+
+def test_dates_need_two_digit_months_in_iso_form(spark):
+    rows = spark.createDataFrame([("2022-8-8",), ("2022-08-08",), ("8/8/2022",)], "d string")
+    assert [r[0] for r in rows.select(date_ok("d")).collect()] == [False, True, True]
+
+
+def test_a_moment_without_time_zone_is_utc(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        noon = spark.range(1).select(F.unix_seconds(moment(dt.datetime(2024, 1, 1, 12)))).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert noon == dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc).timestamp()

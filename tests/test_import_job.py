@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import os
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.verdicts import MasterData
+from ledgerkit.plans import import_job
 from ledgerkit.plans.import_job import plan_import, run_import
+from ledgerkit.sources.sinks import published_rows
 from ledgerkit.sources.tables import Tables
 
 
@@ -20,9 +23,24 @@ def test_run_import_writes_planned_outputs(spark, sf_mid, tmp_path):
     for name, df in planned.outputs().items():
         assert written[name] == df.count(), name
     assert written["voucher"] == planned.numbered.count() > 0
-    log = spark.read.parquet(os.path.join(out, "reject_log"))
-    assert log.select("run_id").distinct().count() == 1
-    assert log.count() == planned.reject_log.count()
+    assert published_rows(spark, out, "reject_log").count() == planned.reject_log.count()
+
+
+def test_imports_in_a_row_share_no_number(spark, sf_small, tmp_path, monkeypatch):
+    t = Tables(spark, sf_small)
+    masters = MasterData.of(spark, t.ap_vendor, t.posted_voucher, t.client, t.matter)
+    out = str(tmp_path / "import")
+    first = run_import(spark, t.voucher_feed, masters, out)["voucher"]
+    with monkeypatch.context() as patch:
+        patch.setattr(import_job, "publish_version", Mock(side_effect=KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            run_import(spark, t.voucher_feed, masters, out)
+    assert published_rows(spark, out, "voucher").count() == first > 0
+    run_import(spark, t.voucher_feed, masters, out)
+    vouchers = published_rows(spark, out, "voucher")
+    assert vouchers.count() == vouchers.select("voucher_nbr").distinct().count() == 2 * first
+    batches = published_rows(spark, out, "voucher_batch")
+    assert batches.count() == batches.select("batch_nbr").distinct().count()
 
 
 def test_import_without_partial_files(spark, sf_mid):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerkit.functions.keys import code_key, display_code
 from ledgerkit.operators import repair, reports, scope
 from ledgerkit.plans.repair_job import run_repair
+from ledgerkit.sources.sinks import published_rows
 from tests.builders import table
 
 
@@ -177,7 +178,7 @@ def test_repair_job_twice_changes_nothing(spark, sf_small, tmp_path):
     assert first["time_entry"] > 0
     second = {r.table_name: r.changed for r in run_repair(spark, sf_small, warehouse).collect()}
     assert all(v == 0 for v in second.values()), second
-    log = spark.read.parquet(str(tmp_path / "warehouse" / "audit_log"))
+    log = published_rows(spark, str(tmp_path / "warehouse"), "audit_log")
     assert log.count() == 10
     assert log.filter(F.col("comment") == F.lit("time_entry: 0 rows changed")).count() == 1
 

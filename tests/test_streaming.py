@@ -8,31 +8,45 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators import feed as feedops
 from ledgerkit.operators.repair import reflag_time_entries
-from ledgerkit.schemas import SCHEMAS
 from ledgerkit.sources.tables import Tables
 from ledgerkit.streaming.feed_gate import read_gate, start_gate_stream
-from ledgerkit.streaming.time_entries import start_reflag_stream
+from ledgerkit.streaming.time_entries import read_reflagged, start_reflag_stream
 from tests.compare import rows_of_spark
 
 
-def test_reflag_stream_restart_equals_batch(spark, sf_small, tmp_path):
+def test_reflag_stream_keeps_entries_that_land_months_late(spark, sf_small, tmp_path):
     t = Tables(spark, sf_small)
-    entries = t.time_entry
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
-    cut = entries.agg(F.percentile_approx("entered_at", 0.5)).first()[0]
-    early = entries.filter(F.col("entered_at") <= F.lit(cut))
-    late = entries.filter(F.col("entered_at") > F.lit(cut))
-    # A copy of an early entry lands again with the late rows.
-    repeat = early.orderBy("entry_id").limit(1)
-    early.coalesce(1).write.parquet(os.path.join(landing, "a"))
-    start_reflag_stream(spark, os.path.join(landing, "*"), t.matter, out, ckpt).awaitTermination()
-    first_pass = spark.read.schema(SCHEMAS["time_entry"]).parquet(out).count()
-    late.unionByName(repeat).coalesce(1).write.parquet(os.path.join(landing, "b"))
-    start_reflag_stream(spark, os.path.join(landing, "*"), t.matter, out, ckpt).awaitTermination()
-    streamed = spark.read.schema(SCHEMAS["time_entry"]).parquet(out)
-    batch = reflag_time_entries(entries, t.matter)
-    assert 0 < first_pass < streamed.count()
-    assert rows_of_spark(streamed) == rows_of_spark(batch)
+    cuts = t.time_entry.select(F.percentile_approx("entered_at", [0.3, 0.6])).first()[0]
+    third = F.when(F.col("entered_at") <= F.lit(cuts[0]), 0).when(F.col("entered_at") <= F.lit(cuts[1]), 1).otherwise(2)
+    parts = [t.time_entry.where(third == i) for i in range(3)]
+    repeat = parts[2].orderBy("entry_id").limit(5)
+
+    def land(name, rows):
+        rows.write.parquet(os.path.join(landing, name))
+        start_reflag_stream(spark, os.path.join(landing, "*"), t.matter, out, ckpt).awaitTermination()
+
+    # The newest entries land first, the oldest next, and some land twice.
+    land("a", parts[2])
+    first_pass = read_reflagged(spark, out).count()
+    land("b", parts[0])
+    land("c", parts[1].unionByName(repeat))
+    assert 0 < first_pass < read_reflagged(spark, out).count()
+    assert rows_of_spark(read_reflagged(spark, out)) == rows_of_spark(reflag_time_entries(t.time_entry, t.matter))
+
+
+def test_a_file_is_judged_when_its_manifest_lands_last(spark, sf_small, tmp_path):
+    fd = Tables(spark, sf_small).voucher_feed
+    landing, manifests = str(tmp_path / "landing"), str(tmp_path / "manifests")
+    staging, gate, ckpt = (str(tmp_path / n) for n in ("staging", "gate", "ckpt"))
+    records = fd.groupBy("source_file").agg(F.count(F.lit(1)).alias("records"))
+    records.where("false").write.parquet(manifests)
+    fd.write.parquet(os.path.join(landing, "p0"))
+    start_gate_stream(spark, os.path.join(landing, "*"), manifests, staging, gate, ckpt).awaitTermination()
+    assert read_gate(spark, gate).count() == 0
+    records.write.mode("append").parquet(manifests)
+    start_gate_stream(spark, os.path.join(landing, "*"), manifests, staging, gate, ckpt).awaitTermination()
+    assert rows_of_spark(read_gate(spark, gate)) == rows_of_spark(feedops.file_gate(fd))
 
 
 def test_gate_stream_judges_each_file_once(spark, sf_small, tmp_path):
