@@ -27,7 +27,7 @@ _REACH = 16
 _NEIGHBOURS = 16
 
 _GEAR = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64)
-_CHUNK = pa.list_(pa.struct([("key", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("words", pa.int32())]))
+_CHUNK = pa.list_(pa.struct([("key", pa.int64()), ("start", pa.int32()), ("size", pa.int32()), ("words", pa.int32())]))
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -77,7 +77,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = (
                 span_hashes(data, starts, stops).view(np.int64),
                 (starts - base).astype(np.int32),
-                (stops - base).astype(np.int32),
+                (stops - starts).astype(np.int32),
                 (words[stops] - words[starts]).astype(np.int32),
             )
             chunks = pa.StructArray.from_arrays([pa.array(x) for x in columns], fields=list(_CHUNK.value_type))
@@ -104,7 +104,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
     chunked = stage(
         texts.mapInArrow(
-            _chunks, "doc_id bigint, digest bigint, chunks array<struct<key:bigint,start:int,stop:int,words:int>>"
+            _chunks, "doc_id bigint, digest bigint, chunks array<struct<key:bigint,start:int,size:int,words:int>>"
         )
     )
     keys = chunked.select("doc_id", F.explode("chunks.key").alias("key"))
@@ -114,22 +114,22 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .where("first_doc_id < last")
         .drop("last")
     )
-    places = chunked.select("doc_id", "digest", F.posexplode("chunks").alias("at", "chunk"))
+    places = chunked.select("doc_id", "digest", F.explode("chunks").alias("chunk"))
     copies = (
-        places.select("doc_id", "digest", "at", "chunk.*")
+        places.select("doc_id", "digest", "chunk.*")
         .join(repeated, "key")
         .where("first_doc_id < doc_id")
         .drop("key")
         .distinct()
     )
-    # Copied chunks that follow each other differ from their rank by the same number.
-    order = Window.partitionBy("doc_id", "digest").orderBy("at")
+    # The bytes of copied chunks up to a chunk grow as its start does, unless there is a gap between them.
+    order = Window.partitionBy("doc_id", "digest").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        copies.withColumn("run", F.col("at") - F.row_number().over(order))
+        copies.withColumn("run", F.col("start") - F.coalesce(F.sum("size").over(order), F.lit(0)))
         .groupBy("doc_id", "digest", "run")
         .agg(
             F.min("start").alias("start"),
-            F.max("stop").alias("stop"),
+            F.max(F.col("start") + F.col("size")).alias("stop"),
             F.sum("words").alias("n_words"),
             F.min("first_doc_id").alias("first_doc_id"),
         )
