@@ -71,9 +71,14 @@ class _Sizes:
         while self.edges[-1] < 1 << 40:
             self.edges.append(max(self.edges[-1] + 1, int(self.edges[-1] * _GROWTH)))
         # A smaller set of n n-grams and a larger one differ in at most n * (1 - s) / s.
-        most = [int((edge - 1) * (1 - self.least) / self.least) for edge in self.edges[1:]]
-        self.spare = np.array([2 + x // 8 for x in most])  # so many groups may be empty
-        self.groups = np.array(most) + 1 + self.spare
+        most = np.array([int((edge - 1) * (1 - self.least) / self.least) for edge in self.edges[1:]])
+        # So many groups may be empty: four deviations more than the smallest sets of the class are likely to leave.
+        self.spare = np.minimum(most, 2)
+        for _ in range(16):
+            groups = most + 1 + self.spare
+            empty = groups * np.exp(-np.array(self.edges[:-1]) / groups)
+            self.spare = np.minimum(np.where(most > 0, most + 2, 0), (2 + empty + 4 * np.sqrt(empty)).astype(np.int64))
+        self.groups = most + 1 + self.spare
 
     def classes(self, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each set's class, and whether it also meets smaller partners of the class below."""
@@ -192,6 +197,22 @@ def tree_pairs(left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.nd
             i, j = np.repeat(i, counts), ranges(j * FANOUT, counts)
 
 
+def _can_reach(percent: int):
+    """Batches of (a, b, counts_a, counts_b) to the pairs whose counts allow the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (
+                np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(-1, AXES).astype(np.int64)
+                for k in (2, 3)
+            )
+            shared = np.minimum(one, two).sum(1)
+            keep = (100 + percent) * shared >= percent * (one.sum(1) + two.sum(1))
+            yield batch.select([0, 1]).filter(pa.array(keep))
+
+    return run
+
+
 def _search(percent: int):
     """The pairs of one block, or of two blocks of one meeting place, that may be similar and are still apart."""
 
@@ -243,23 +264,36 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         )
     )
     known = points.where("doc_id is not null and n_grams > 0")
-    # Equal sets are one node, the smallest of their documents.
+    # Equal sets are one node, the smallest of their documents.  The others are listed, so that
+    # the wide rows of points need no shuffle where the list is small.
     nodes = known.groupBy("set_id", "n_grams").agg(F.min("doc_id").alias("node"))
-    own = known.join(nodes.select("set_id", F.col("node").alias("doc_id")), ["set_id", "doc_id"], "left_semi")
+    ids = known.select("set_id", "n_grams", "doc_id").distinct()
+    copies = stage(ids.join(nodes, ["set_id", "n_grams"]).where("doc_id <> node").select("set_id", "doc_id"))
+    own = known.join(copies, ["set_id", "doc_id"], "left_anti")
     meetings = own.select(F.col("doc_id").alias("node"), F.explode(F.array_distinct("places")).alias("place"))
 
     hubs = meetings.groupBy("place").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Most places have one document; only the others are needed from here on.
     met = stage(meetings.join(hubs, "place").select("place", "node", F.col("b").alias("hub")))
-    near = stage(met.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
+    first = stage(met.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        return texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets(size), "doc_id bigint, grams array<bigint>")
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
-    sets = stage(sets_of(near))
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        needed = texts.join(ends(pairs), "doc_id", "left_semi")
+        return stage(needed.mapInArrow(_sets(size), "doc_id bigint, grams array<bigint>"))
+
+    counts = stage(own.select("doc_id", "counts").join(ends(first), "doc_id", "left_semi").distinct())
+    near = stage(
+        first.join(counts.select(F.col("doc_id").alias("a"), F.col("counts").alias("counts_a")), "a")
+        .join(counts.select(F.col("doc_id").alias("b"), F.col("counts").alias("counts_b")), "b")
+        .select("a", "b", "counts_a", "counts_b")
+        .mapInArrow(_can_reach(percent), "a bigint, b bigint")
+        .distinct()
+    )
     # Documents that share an id are one node, whatever their texts.
-    links = stage(_similar(near, sets, percent))
+    links = stage(_similar(near, sets_of(near), percent))
     joined = stage(connected_components(links))
 
     labelled = met.drop("hub").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -273,15 +307,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     blocks = members.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).select(
         "place", "node", "component", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")
     )
-    counts = own.select(F.col("doc_id").alias("node"), "counts").dropDuplicates(["node"])
     rest = (
-        blocks.join(counts, "node")
+        blocks.join(counts.withColumnRenamed("doc_id", "node"), "node")
         .groupBy("place", "one", "two")
         .applyInPandas(_search(percent), "a bigint, b bigint")
         .distinct()
     )
     rest = stage(rest.join(near, ["a", "b"], "left_anti"))
-    more = stage(_similar(rest, sets, percent))
+    more = stage(_similar(rest, sets_of(rest), percent))
     if not more.isEmpty():
         joined = stage(connected_components(links.unionByName(more)))
     classes = nodes.join(joined, "node", "left").select(
