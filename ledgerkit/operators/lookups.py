@@ -187,6 +187,21 @@ def posted_duplicates(feed: DataFrame, ap_vendor: DataFrame, posted_voucher: Dat
     )
 
 
+def invoices_sent_twice(feed: DataFrame, ap_vendor: DataFrame) -> DataFrame:
+    """Invoices that two or more vouchers of the feed name, in one file or several.
+
+    Vendors are compared after their codes are resolved, numbers ignoring case
+    and trailing blanks; the same number on another date is another invoice.
+    """
+    return (
+        _dated_known_headers(feed, ap_vendor)
+        .where("invoice_nbr is not null")
+        .groupBy("vendor_id", ci_key("invoice_nbr").alias("invoice_key"), F.col("__invoice_date").alias("invoice_date"))
+        .agg(F.count(F.lit(1)).alias("headers"), F.sort_array(F.collect_set("source_file")).alias("source_files"))
+        .where("headers >= 2")
+    )
+
+
 def _first_free_suffix(used: Column) -> Column:
     """Smallest n >= 1 not in the array ``used``."""
     candidates = F.sequence(F.lit(1).cast("bigint"), (F.size(used) + 1).cast("bigint"))

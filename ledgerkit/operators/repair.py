@@ -492,6 +492,33 @@ def time_link_orphans(
     )
 
 
+def billable_flag_conflicts(
+    time_link: DataFrame,
+    time_entry: DataFrame,
+    batch_detail: DataFrame,
+    unbilled_time: DataFrame,
+    billed_time: DataFrame,
+) -> DataFrame:
+    """Links whose entry and detail row carry different flags, one row per detail row.
+
+    A repair that stopped halfway leaves such pairs.  A missing flag equals a
+    missing one and differs from every value.
+    """
+    flag = F.col("billable_flag").alias("detail_flag")
+    none = F.lit(None).cast("int").alias("record_type")
+    rows = batch_detail.select(F.lit("batch_detail").alias("table_name"), "detail_id", "record_type", flag)
+    for name, ledger in (("unbilled_time", unbilled_time), ("billed_time", billed_time)):
+        rows = rows.unionByName(ledger.select(F.lit(name).alias("table_name"), "detail_id", none, flag))
+    entries = time_entry.select("entry_id", F.col("billable_flag").alias("entry_flag")).distinct()
+    return (
+        distinct_links(time_link)
+        .join(entries, "entry_id")
+        .join(rows, "detail_id")
+        .where(~ci_key("entry_flag").eqNullSafe(ci_key("detail_flag")))
+        .select("table_name", "entry_id", "detail_id", "record_type", "entry_flag", "detail_flag")
+    )
+
+
 def latest_matter_activity(
     matter: DataFrame, time_entry: DataFrame, as_of: dt.date = dt.date(2022, 8, 31)
 ) -> DataFrame:

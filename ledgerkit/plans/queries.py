@@ -19,6 +19,7 @@ from ledgerkit.operators.verdicts import MasterData
 from ledgerkit.plans.import_job import last_voucher_number
 from ledgerkit.plans.repair_job import run_repair
 from ledgerkit.session import shared_dir, stage
+from ledgerkit.sources import feed_text
 from ledgerkit.sources.tables import Tables
 
 SOURCE = scope.DEFAULT_SOURCE
@@ -148,6 +149,11 @@ def time_link_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repair.time_link_orphans(t.time_link, t.time_entry, t.batch_detail, t.unbilled_time, t.billed_time)
 
 
+def billable_flag_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = _t(spark, sf_dir)
+    return repair.billable_flag_conflicts(t.time_link, t.time_entry, t.batch_detail, t.unbilled_time, t.billed_time)
+
+
 def latest_matter_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
     return repair.latest_matter_activity(t.matter, t.time_entry, AS_OF)
@@ -294,6 +300,24 @@ def posted_history_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lookups.posted_history_duplicates(_t(spark, sf_dir).posted_voucher)
 
 
+def read_voucher_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records of all delivered invoice files."""
+    return feed_text.feed_of_texts(_t(spark, sf_dir).voucher_csv)
+
+
+def csv_feed_header_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per delivered invoice file, the fields its header line lacks."""
+    return feed_text.check_headers(_t(spark, sf_dir).voucher_csv)
+
+
+def invoices_sent_twice(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Invoices that more than one voucher asks to pay, over the files whose header is sound."""
+    t = _t(spark, sf_dir)
+    sound = feed_text.check_headers(t.voucher_csv).where("valid").select("source_file")
+    files = t.voucher_csv.join(sound, "source_file", "left_semi")
+    return lookups.invoices_sent_twice(feed_text.feed_of_texts(files), t.ap_vendor)
+
+
 def _trust(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
     return lookups.trust_headers(t.voucher_feed, t.client, t.matter)

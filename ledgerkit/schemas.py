@@ -168,6 +168,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("default_ap_account", T.StringType()),
         ("default_gl_account", T.LongType()),
     ),
+    "voucher_csv": _schema(("source_file", T.StringType()), ("content", T.StringType())),
     "posted_voucher": _schema(
         ("voucher_nbr", T.LongType()),
         ("vendor_id", T.LongType()),

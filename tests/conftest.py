@@ -17,7 +17,7 @@ if REPO not in sys.path:
 # Python workers started by Spark import the library too.
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH")) if p)
 
-from ledgerkit.session import build_session  # noqa: E402
+from ledgerkit.session import build_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
