@@ -143,21 +143,21 @@ def price_expenses(
     standard schedule's; ``literal=True`` always takes the standard schedule's
     (the literal pricing).  A given amount is kept (source ``U``);
     otherwise amount is units times multiplier rounded to 4 places, source ``2``
-    on a standard-schedule matter and ``1`` on any other.  The rates table is a
-    handful of rows and is broadcast.
+    on a standard-schedule matter and ``1`` on any other.  Spark
+    broadcasts the rates when their measured size is small.
     """
     rates = expense_rates(resolved.sparkSession) if rates is None else rates
-    r = F.broadcast(rates.select(
+    r = rates.select(
         F.col("schedule").alias("__r_schedule"),
         ci_key("expense_code").alias("__r_code"),
         F.col("multiplier").alias("__r_mult"),
         F.col("summarize").alias("__r_sum"),
-    ))
-    std = F.broadcast(rates.filter(F.col("schedule") == F.lit(STANDARD_SCHEDULE)).select(
+    )
+    std = rates.filter(F.col("schedule") == F.lit(STANDARD_SCHEDULE)).select(
         ci_key("expense_code").alias("__s_code"),
         F.col("multiplier").alias("__s_mult"),
         F.col("summarize").alias("__s_sum"),
-    ))
+    )
     keyed = resolved.withColumn("__code", ci_key("exp_code"))
     if literal:
         joined = keyed.join(std, keyed["__code"] == std["__s_code"], "left")

@@ -163,7 +163,7 @@ def resolve_gl_accounts(feed: DataFrame, chart: DataFrame) -> DataFrame:
     without trailing blanks, exactly and without padding."""
     g = details(feed, "G").withColumn("__nbr", F.rtrim("gl_dist_acct"))
     accounts = _first_per_key(chart.select(F.col("account_nbr").alias("__nbr"), "account_id"), ["__nbr"], "account_id")
-    joined = g.join(F.broadcast(accounts), "__nbr", "left")
+    joined = g.join(accounts, "__nbr", "left")
     return joined.select("source_file", "line_no", "account_id", F.col("account_id").isNotNull().alias("known"))
 
 

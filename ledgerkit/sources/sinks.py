@@ -22,12 +22,12 @@ MANIFESTS = "_manifests"
 VERSIONS = "versions"
 
 
-def export_report_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def export_report_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Export a report as CSV: header row, every cell quoted, quotes doubled,
     null written as an empty quoted cell, CRLF line ends.
 
-    Reports are review-sized; ``single_file`` merges the partitions into one
-    file for the reviewer, which a very large export should switch off.
+    Each task writes its own file.  ``single_file`` merges them into one for a
+    reviewer, in a single task, so it is for short reports only.
     """
     out = df.select([F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns])
     if single_file:

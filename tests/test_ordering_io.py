@@ -34,7 +34,7 @@ def test_bucketed_rank_equals_window(spark):
 def test_report_export_quotes_every_cell(spark, tmp_path):
     df = spark.createDataFrame([('a"b', None, 1), ("plain", "x y ", 2)], "t string, u string, n int")
     out = str(tmp_path / "report")
-    export_report_csv(df, out)
+    export_report_csv(df, out, single_file=True)
     [path] = glob.glob(os.path.join(out, "*.csv"))
     with open(path, newline="") as fh:
         text = fh.read()
@@ -47,7 +47,7 @@ def test_report_export_quotes_every_cell(spark, tmp_path):
 def test_affected_bills_export_round_trip(spark, sf_small, tmp_path):
     report = queries.affected_bills_report(spark, sf_small)
     out = str(tmp_path / "bills")
-    export_report_csv(report, out)
+    export_report_csv(report, out, single_file=True)
     [path] = glob.glob(os.path.join(out, "*.csv"))
     with open(path, newline="") as fh:
         rows = list(csv.reader(fh))
