@@ -22,8 +22,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share; their lengths are counted anew."""
-    kept = line_dedup.without_shared_lines(docs).select(*docs.columns)
+    """All documents, with lines that ten or more share left in the first of them only; lengths are counted anew.
+
+    A text with many copies thus stays whole once.
+    """
+    kept = line_dedup.without_shared_lines(docs, keep_first=True).select(*docs.columns)
     return kept.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 

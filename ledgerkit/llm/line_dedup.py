@@ -20,7 +20,9 @@ from ledgerkit.session import stage
 MIN_DOCUMENTS = 10
 
 
-def shared_line_runs(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1) -> DataFrame:
+def shared_line_runs(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1, keep_first: bool = False
+) -> DataFrame:
     """Which lines of each document to drop, as runs.
 
     A line is dropped, in all documents and each time it occurs, if its key (no
@@ -29,7 +31,8 @@ def shared_line_runs(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_ch
     text.  Returns doc_id, digest (of the text) and ``runs``, an array of
     (first, last) positions from 0, for documents that lose lines.  Equal rows
     count as one document; rows that share an id but not the text, or have no
-    id, count separately.
+    id, count separately.  With ``keep_first`` the document with the smallest id
+    of those that have a line keeps it, so that no line is lost altogether.
     """
     hashes = F.transform(
         line_keys(split_lines(F.col("text"))), lambda key: F.when(F.char_length(key) >= min_chars, F.xxhash64(key))
@@ -38,14 +41,21 @@ def shared_line_runs(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_ch
     lines = hashed.select("doc_id", "digest", F.posexplode("keys").alias("at", "key")).where("key is not null")
     ordered = lines.repartitionByRange("key", "doc_id", "digest").sortWithinPartitions("key", "doc_id", "digest", "at")
     occurrence = F.row_number().over(Window.partitionBy("key", "doc_id", "digest").orderBy("at"))
+    # Documents without an id come last.
+    document = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
+    first = [F.min(document).alias("first")] if keep_first else []
     shared = (
         ordered.withColumn("occurrence", occurrence)
         .where("occurrence = 1")
         .groupBy("key")
-        .agg(F.count("*").alias("documents"))
+        .agg(F.count("*").alias("documents"), *first)
         .where(F.col("documents") >= min_documents)
     )
-    dropped = lines.join(shared, "key", "left_semi").groupBy("doc_id", "digest")
+    if keep_first:
+        repeats = lines.join(shared, "key").where(~document.eqNullSafe(F.col("first")))
+    else:
+        repeats = lines.join(shared, "key", "left_semi")
+    dropped = repeats.groupBy("doc_id", "digest")
     positions = dropped.agg(F.sort_array(F.collect_set("at")).alias("dropped"))
     return positions.select(
         "doc_id",
@@ -59,13 +69,15 @@ def shared_line_runs(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_ch
     )
 
 
-def without_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1) -> DataFrame:
+def without_shared_lines(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1, keep_first: bool = False
+) -> DataFrame:
     """``docs`` with the text of the lines that stay, joined by line feeds, and ``n_lines`` and ``n_dropped``.
 
     Other columns are kept, except older ones named n_lines or n_dropped.  A text that loses no line stays as it is, null
-    included; one that loses all is empty.
+    included; one that loses all is empty.  ``keep_first`` leaves each line in the first document that has it.
     """
-    runs = shared_line_runs(docs, min_documents, min_chars)
+    runs = shared_line_runs(docs, min_documents, min_chars, keep_first)
     rest = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     keyed = docs.select(F.struct(*rest).alias("row"), "doc_id", text_digest(F.col("text")).alias("digest"))
     found = join_per_document(keyed, runs).select("row", "runs", split_lines(F.col("row.text")).alias("lines"))

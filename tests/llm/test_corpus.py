@@ -129,6 +129,15 @@ def test_lines_of_ten_documents_go(docs, texts):
     assert sum(x[1] for x in expected.values()) == 28
 
 
+def test_a_text_with_many_copies_stays_once(spark, texts):
+    copied = f"{texts[0]}\n{texts[1]}"
+    rows = [(i, copied, "en", "h", 0) for i in (7, *range(20, 32))] + [(1, texts[2], "en", "h", 0), (None, copied, "en", "h", 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    left = corpus_pipeline.remove_shared_lines(spark, docs, "")
+    left = corpus_pipeline.keep_one_of_similar(spark, left, "")
+    assert {r.doc_id: r.text for r in left.where("text <> ''").collect()} == {1: texts[2], 7: copied}
+
+
 def test_quality_measures_and_boilerplate(spark, docs, texts):
     result = {r.doc_id: r for r in quality_rules.judge_documents(docs).collect()}
     for i, text in enumerate(texts):
