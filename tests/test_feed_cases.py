@@ -6,6 +6,7 @@ All feed rows, vendors, matters and invoices here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 
@@ -159,6 +160,22 @@ def test_pick_trust_bank_lowest_covering(spark):
     assert [r.line_no for r in lookups.trust_bank_mismatch(trust).collect()] == [4]
 
 
+def test_trust_sequential_splits_one_large_account(spark):
+    rng = random.Random(3)
+    amounts = [str(rng.choice([1, 1, 1, -1]) * rng.choice([0, 0.01, 0.3, 1, 2, 7.5, 20, 33, 64, 90])) for _ in range(60)]
+    trust = _trust_rows(spark, [{"exp_matter": "2", "trust_bank": "B1", "invoice_amt": a} for a in amounts])
+    from ledgerkit.operators.trust import trust_funds_sequential
+    result = trust_funds_sequential(trust)
+    remaining, expected = Decimal(100), {}
+    for line_no, amount in enumerate(map(Decimal, amounts), 2):
+        ok = remaining >= amount
+        remaining -= amount if ok else 0
+        expected[line_no] = (ok, remaining)
+    assert {r.line_no: (r.accepted, r.remaining_after) for r in result.collect()} == expected
+    from ledgerkit.operators import trust as module
+    assert not hasattr(module, "pd")  # no account is handed to one Python worker
+
+
 def test_trust_sequential_matches_a_plain_walk(spark):
     amounts = ["30", "30", "50", "10", "5", "100", "-20", "25", "1"]
     trust = _trust_rows(spark, [{"exp_matter": "2", "trust_bank": "b1 ", "invoice_amt": a} for a in amounts])
