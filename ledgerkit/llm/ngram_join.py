@@ -69,7 +69,9 @@ class _Sizes:
         self.least = Fraction(percent, 100)
         self.edges = [1]
         while self.edges[-1] < 1 << 40:
-            self.edges.append(max(self.edges[-1] + 1, int(self.edges[-1] * _GROWTH)))
+            # The smallest partner of the next class's smallest set must not lie below this class.
+            reached = int((self.edges[-1] - 1) / self.least) + 1
+            self.edges.append(max(self.edges[-1] + 1, int(self.edges[-1] * _GROWTH), reached))
         # A smaller set of n n-grams and a larger one differ in at most n * (1 - s) / s.
         most = np.array([int((edge - 1) * (1 - self.least) / self.least) for edge in self.edges[1:]])
         # So many groups may be empty: four deviations more than the smallest sets of the class are likely to leave.

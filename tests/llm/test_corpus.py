@@ -105,6 +105,13 @@ def test_similar_documents_link_exactly(docs, texts, size, percent):
     assert result == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
+def test_partners_of_much_smaller_size_are_found(spark):
+    words = [f"w{i}" for i in range(32)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:23]))], "doc_id bigint, text string")
+    found = ngram_join.similar_documents(docs, size=3, percent=70)  # 21 of 30 runs
+    assert {(r.doc_id, r.n_grams, r.component_id) for r in found.collect()} == {(1, 30, 1), (2, 21, 1)}
+
+
 def test_tree_finds_all_pairs_its_bound_allows():
     rng = np.random.default_rng(1)
     left, right = (rng.poisson(2, (n, 8)) + rng.integers(0, 9, (n, 1)) for n in (70, 300))
