@@ -246,6 +246,26 @@ def test_repeated_passages_and_their_removal(spark, docs):
     assert all(len(texts[i]) - len(left[i]) > 0.6 * len(passage) for i in range(1, 5))
 
 
+def test_passages_reach_their_true_ends(spark):
+    rng = random.Random(9)
+    whole, short = prose(rng, 50), [prose(rng, 30) for _ in range(3)]
+    rows = [(1, prose(rng, 90)), (2, f"{prose(rng, 9)} | {whole} | {prose(rng, 40)}"), (3, f"- {whole} . {prose(rng, 9)}")]
+    # Three passages of thirty words from different documents are no passage of fifty.
+    rows += [(10 + i, f"{prose(rng, 30)} {x} {prose(rng, 30)}") for i, x in enumerate(short)] + [(20, " ".join(short))]
+    # A text that repeats itself.
+    rows += [(30, "a b " * 400), (31, "c " + "a b " * 500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    texts = dict(rows)
+    found = [
+        (r.doc_id, r.first_doc_id, r.n_words, texts[r.doc_id].encode()[r.start : r.stop].decode())
+        for r in substring_dedup.repeated_passages(docs).where("doc_id < 30").collect()
+    ]
+    assert found == [(3, 2, 50, whole)]
+    left = {r.doc_id: r.text for r in substring_dedup.without_repeats(docs).collect()}
+    assert left[20] == texts[20] and left[3] == texts[3].replace(whole, "")
+    assert left[31].startswith("c ") and len(left[31].split()) < 25
+
+
 def test_the_classifier_tells_held_out_texts_apart(spark):
     rng = random.Random(8)
     rows = [(i, prose(rng, 80) if i % 3 else re.sub(" ", "### ", prose(rng, 80))) for i in range(600)]
