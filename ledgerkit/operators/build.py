@@ -29,6 +29,7 @@ from ledgerkit.operators import lookups
 from ledgerkit.operators.feed import VOUCHER_KEY
 from ledgerkit.operators.ordering import row_rank
 from ledgerkit.schemas import MONEY
+from ledgerkit.session import stage
 
 DEFAULT_LAST_BATCH = 100
 DEFAULT_BATCH_TITLE = "Voucher Import Batch #"
@@ -221,14 +222,20 @@ def number_vouchers(
     """
     accepted = verdicts.filter(F.col("accepted")).select("source_file", "line_no", "record_type")
     ranked = row_rank(accepted, ["source_file"], ["line_no"], "record_nbr")
-    files = accepted.groupBy("source_file").agg(F.count(F.lit(1)).alias("__n"))
-    in_order = Window.orderBy("source_file")
-    files = files.select(
+    # Files are numbered within ranges of names, which the totals of the earlier ranges shift.
+    files = accepted.groupBy("source_file").agg(F.count(F.lit(1)).alias("__n")).repartitionByRange("source_file")
+    files = stage(files.withColumn("__range", F.spark_partition_id()))
+    totals = files.groupBy("__range").agg(F.count("*").alias("files"), F.sum("__n").alias("rows"))
+    totals = totals.agg(F.collect_list(F.struct("__range", "files", "rows")).alias("__totals"))
+    in_order = Window.partitionBy("__range").orderBy("source_file")
+
+    def earlier(total: str) -> Column:
+        return F.expr(f"aggregate(__totals, 0L, (n, x) -> n + if(x.__range < __range, x.{total}, 0L))")
+
+    files = files.crossJoin(F.broadcast(totals)).select(
         "source_file",
-        (F.lit(last_batch).cast("bigint") + F.row_number().over(in_order)).alias("batch_nbr"),
-        F.coalesce(
-            F.sum("__n").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__before"),
+        (F.lit(last_batch).cast("bigint") + earlier("files") + F.row_number().over(in_order)).alias("batch_nbr"),
+        (earlier("rows") + F.sum("__n").over(in_order) - F.col("__n")).alias("__before"),
     )
     last = last_voucher if isinstance(last_voucher, Column) else F.lit(last_voucher)
     return ranked.join(files, "source_file").select(

@@ -246,3 +246,18 @@ def test_numbering_and_batch(spark):
     assert (batch.batch_nbr, batch.record_count, batch.comment, batch.status) == (101, 2, "Voucher Import Batch # 101 ", "U")
     gl = build.build_default_gl_distributions(f, numbered, m.ap_vendor).collect()
     assert [(r.record_nbr, r.seq_nbr, r.account_id, r.amount) for r in gl] == [(1, 1, 3, Decimal("100.0000"))]
+
+
+def test_many_files_are_numbered_in_ranges_of_names(spark):
+    rows = [(f"f{i:03}", line, "A", True) for i in range(90) for line in range(1, 2 + i % 3)]
+    judged = spark.createDataFrame(rows[::-1], "source_file string, line_no bigint, record_type string, accepted boolean")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = build.number_vouchers(judged, 100, 7)
+        got = sorted((r.source_file, r.line_no, r.batch_nbr, r.voucher_nbr) for r in numbered.collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got == [(f, line, 8 + int(f[1:]), 101 + i) for i, (f, line, _, _) in enumerate(rows)]
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    windows = plan.split("windowspecdefinition(")[1:]
+    assert windows and all(" ASC" not in x.split(",")[0] for x in windows)  # each has a partition
