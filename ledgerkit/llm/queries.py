@@ -20,6 +20,7 @@ from ledgerkit.llm import (
     quality_classifier,
     quality_rules,
     substring_dedup,
+    vector_search,
     warc,
 )
 from ledgerkit.llm.documents import read_corpus_table
@@ -129,3 +130,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of about fifty words or more that an earlier document has too."""
     return substring_dedup.repeated_passages(read_corpus_table(spark, folder, "documents"), min_words=50).drop("digest")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one, by id, with their distances."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    return vector_search.nearest_vectors(vector_search.build_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)
