@@ -14,11 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.functions.text import extract_fields, listing_narrative
-from ledgerkit.operators import build, feed as feedops, lookups, repair, reports, scope, trust, verdicts
+from ledgerkit.operators import build, feed as feedops, lookups, repair, reports, scope, settings, trust, verdicts
 from ledgerkit.operators.verdicts import MasterData
-from ledgerkit.plans.import_job import last_voucher_number
+from ledgerkit.plans.import_job import RECORDS, import_files, last_voucher_number, plan_import
 from ledgerkit.plans.repair_job import run_repair
-from ledgerkit.session import shared_dir, stage
+from ledgerkit.session import new_run_dir, shared_dir, stage
 from ledgerkit.sources import feed_text
 from ledgerkit.sources.tables import Tables
 
@@ -444,3 +444,15 @@ def voucher_batch_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
     run_ts = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     return build.batch_headers(_numbered(spark, t), run_ts)
+
+
+def attach_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The firm's settings in force."""
+    return settings.attach_settings(_t(spark, sf_dir).firm_setting)
+
+
+def import_vouchers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Import all delivered invoice files into a fresh folder; returns the records written per table."""
+    t = _t(spark, sf_dir)
+    written = import_files(spark, t.voucher_csv, _masters(spark, t), t.firm_setting, new_run_dir(spark, "imports"))
+    return spark.createDataFrame([(name, written[name]) for name in RECORDS], "table_name string, rows bigint")

@@ -44,7 +44,7 @@ def current_tables(spark: SparkSession, location: str, warehouse: str) -> dict[s
     names = ("time_entry", "matter", "time_link", "batch_detail", "unbilled_time", "billed_time",
              "fee_period_summary", "fee_itd_summary")
     return {
-        n: spark.read.schema(SCHEMAS[n]).parquet(published[n]) if n in published else base[n] for n in names
+        n: spark.read.schema(SCHEMAS[n]).parquet(*published[n]) if n in published else base[n] for n in names
     }
 
 

@@ -168,6 +168,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("default_ap_account", T.StringType()),
         ("default_gl_account", T.LongType()),
     ),
+    "firm_setting": _schema(
+        ("setting_id", T.LongType()),
+        ("name", T.StringType()),
+        ("number_value", T.LongType()),
+        ("text_value", T.StringType()),
+    ),
     "voucher_csv": _schema(("source_file", T.StringType()), ("content", T.StringType())),
     "posted_voucher": _schema(
         ("voucher_nbr", T.LongType()),

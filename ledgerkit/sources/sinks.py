@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -68,32 +68,43 @@ def _manifests(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def next_version_id(spark: SparkSession, root: str) -> str:
-    """An id that sorts after every published version, whatever time its run is given."""
+def next_version_id(spark: SparkSession, root: str, run: str | None = None) -> str:
+    """An id that sorts after every published version, whatever time its run is given; it ends with the run's name."""
     known = _manifests(spark, root)
     last = known.agg(F.max("version")).first()[0] if known else None
-    return f"{int(last.split('-')[0]) + 1 if last else 1:012d}-{uuid.uuid4().hex[:8]}"
+    return f"{int(last.split('-')[0]) + 1 if last else 1:012d}-{run or uuid.uuid4().hex[:8]}"
 
 
 def version_path(root: str, version: str, table: str) -> str:
     return os.path.join(root, VERSIONS, version, table)
 
 
-def publish_version(spark: SparkSession, root: str, version: str, tables: Mapping[str, str]) -> None:
-    """Publish a written version by writing its manifest last."""
-    rows = [(version, name, path) for name, path in sorted(tables.items())]
+def publish_version(spark: SparkSession, root: str, version: str, tables: Mapping[str, str | Sequence[str]]) -> None:
+    """Publish a written version by writing its manifest last.
+
+    A table is a folder, or a list of files and folders that may belong to earlier versions.
+    """
+    rows = [
+        (version, name, path)
+        for name, paths in sorted(tables.items())
+        for path in ([paths] if isinstance(paths, str) else paths)
+    ]
     manifest = spark.createDataFrame(rows, "version string, table_name string, path string")
     manifest.coalesce(1).write.mode("errorifexists").json(os.path.join(root, MANIFESTS, version))
 
 
-def published_tables(spark: SparkSession, root: str) -> dict[str, str] | None:
-    """Paths of the newest published version's tables, or None before the first."""
+def published_tables(spark: SparkSession, root: str, run: str | None = None) -> dict[str, list[str]] | None:
+    """Paths of each table of the newest published version, or of the one a run wrote; None if there is none."""
     entries = _manifests(spark, root)
     if entries is None:
         return None
+    if run is not None:
+        entries = entries.where(F.substring_index("version", "-", -1) == run)
     latest = entries.agg(F.max("version").alias("v"))
-    rows = entries.join(latest, entries["version"] == latest["v"]).select("table_name", "path").collect()
-    return {r["table_name"]: r["path"] for r in rows} or None
+    tables: dict[str, list[str]] = {}
+    for row in entries.join(latest, entries["version"] == latest["v"]).orderBy("path").collect():
+        tables.setdefault(row["table_name"], []).append(row["path"])
+    return tables or None
 
 
 def published_rows(spark: SparkSession, root: str, table: str) -> DataFrame | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import Mock
 
 import pytest
@@ -9,9 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators.verdicts import MasterData
 from ledgerkit.plans import import_job
-from ledgerkit.plans.import_job import plan_import, run_import
+from ledgerkit.operators import build
+from ledgerkit.plans.import_job import RECORDS, import_files, plan_import, run_import
+from ledgerkit.sources.counters import claim_numbers
+from ledgerkit.sources.feed_text import check_headers
 from ledgerkit.sources.sinks import published_rows
 from ledgerkit.sources.tables import Tables
+from tests.builders import table
 
 
 def test_run_import_writes_planned_outputs(spark, sf_mid, tmp_path):
@@ -67,3 +72,74 @@ def test_rename_mode_accepts_posted_invoices_under_new_numbers(spark, sf_mid):
     )
     assert clashes.count() == 0
     assert renamed.vouchers.filter(F.col("invoice_nbr").rlike("_[1-9][0-9]*$")).count() > 0
+
+
+def test_claims_made_at_once_do_not_overlap(spark, tmp_path):
+    sizes = [(i % 3, 10 * i) for i in range(8)]
+    with ThreadPoolExecutor(8) as pool:
+        claims = list(pool.map(lambda i: claim_numbers(spark, str(tmp_path), f"run{i}", *sizes[i], 100, 5000), range(8)))
+    for at, total in ((0, 100 + sum(b for b, _ in sizes)), (1, 5000 + sum(v for _, v in sizes))):
+        numbers = [n for start, size in zip(claims, sizes) for n in range(start[at] + 1, start[at] + size[at] + 1)]
+        assert sorted(numbers) == list(range((100, 5000)[at] + 1, total + 1))
+    # A repeated run gets its claim again, and a raised counter is respected.
+    assert claim_numbers(spark, str(tmp_path), "run5", *sizes[5], 100, 5000) == claims[5]
+    assert claim_numbers(spark, str(tmp_path), "late", 1, 1, 900, 9000) == (900, 9000)
+
+
+def test_files_are_imported_side_by_side_with_the_settings_in_force(spark, sf_small, tmp_path):
+    t = Tables(spark, sf_small)
+    masters = MasterData.of(spark, t.ap_vendor, t.posted_voucher, t.client, t.matter)
+    settings = [
+        {"setting_id": 1, "name": "last_batch_nbr", "number_value": 900},
+        {"setting_id": 2, "name": "last_voucher_nbr", "number_value": 70_000},
+        {"setting_id": 3, "name": "voucher_options", "text_value": "N,N,N,N,N,Y,N,N,N"},
+    ]
+    firm_setting, out = table(spark, "firm_setting", settings), str(tmp_path / "imports")
+
+    def run(name):
+        return import_files(spark, t.voucher_csv, masters, firm_setting, out, run=name)
+
+    with ThreadPoolExecutor(2) as pool:
+        first, second = pool.map(run, ["one", "two"])
+    assert first == second and min(first[name] for name in RECORDS) > 0
+    numbers = sorted(r[0] for r in published_rows(spark, out, "voucher").select("voucher_nbr").collect())
+    assert numbers == list(range(70_001, 70_001 + 2 * first["voucher"]))
+    batches = sorted(r[0] for r in published_rows(spark, out, "voucher_batch").select("batch_nbr").collect())
+    assert batches == list(range(901, 901 + 2 * first["voucher_batch"]))
+    # A finished run is not repeated.
+    assert run("one") == first and published_rows(spark, out, "voucher").count() == len(numbers)
+
+    log = published_rows(spark, out, "reject_log")
+    unsound = {r.source_file for r in check_headers(t.voucher_csv).where("not valid").collect()}
+    assert {r.source_file for r in log.where("rule = 'V1'").collect()} == unsound != set()
+    sources = published_rows(spark, out, "voucher_source").select("source_file").distinct().collect()
+    assert not unsound & {r.source_file for r in sources}
+    notes = {r[0] for r in published_rows(spark, out, "expense_distribution").select("bill_note").distinct().collect()}
+    assert "" in notes  # the default options would fill them
+
+
+def test_a_stopped_run_gets_its_numbers_again(spark, sf_small, tmp_path, monkeypatch):
+    t = Tables(spark, sf_small)
+    masters = MasterData.of(spark, t.ap_vendor, t.posted_voucher, t.client, t.matter)
+    out = str(tmp_path / "imports")
+    with monkeypatch.context() as patch:
+        patch.setattr(import_job, "publish_version", Mock(side_effect=KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            run_import(spark, t.voucher_feed, masters, out, run="stopped")
+    run_import(spark, t.voucher_feed, masters, out, run="other")
+    written = run_import(spark, t.voucher_feed, masters, out, run="stopped")
+    assert written["voucher"] > 0
+    batches = published_rows(spark, out, "voucher_source").select("source_file", "batch_nbr").distinct()
+    by_file = {}
+    for row in batches.collect():
+        by_file.setdefault(row.source_file, []).append(row.batch_nbr)
+    assert min(min(v) for v in by_file.values()) == build.DEFAULT_LAST_BATCH + 1
+    assert {max(v) - min(v) for v in by_file.values()} == {len(by_file)}
+
+
+def test_renamed_invoices_are_logged(spark, sf_mid):
+    t = Tables(spark, sf_mid)
+    masters = MasterData.of(spark, t.ap_vendor, t.posted_voucher, t.client, t.matter)
+    renamed = plan_import(t.voucher_feed, masters, on_duplicate="rename")
+    logged = renamed.reject_log.where("rule in ('collision', 'too_long')")
+    assert logged.join(renamed.numbered, ["source_file", "line_no"], "left_anti").isEmpty() and not logged.isEmpty()
