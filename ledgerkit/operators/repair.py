@@ -67,11 +67,21 @@ def reflag_time_entries(
     Hours and amounts stay as they are.  With ``with_change`` a boolean
     ``__changed`` column tells whether the flag differs from the stored one.
     """
-    entries = distinct_entries(time_entry)
+    return flag_entries(distinct_entries(time_entry), matter, source, agreements, with_change)
+
+
+def flag_entries(
+    entries: DataFrame,
+    matter: DataFrame,
+    source: str = DEFAULT_SOURCE,
+    agreements: Sequence[str] = DEFAULT_AGREEMENTS,
+    with_change: bool = False,
+) -> DataFrame:
+    """:func:`reflag_time_entries` for entries of which none is repeated, without a shuffle of whole rows."""
     joined = entries.join(_nb_marker(matter, agreements), "matter_id", "left")
     hit = F.coalesce(F.col("__nb"), F.lit(False)) & source_matches(source)
     new_flag = F.when(hit, F.lit("N")).otherwise(F.col("billable_flag"))
-    cols = [new_flag.alias(c) if c == "billable_flag" else F.col(c) for c in time_entry.columns]
+    cols = [new_flag.alias(c) if c == "billable_flag" else F.col(c) for c in entries.columns]
     if with_change:
         cols.append((~new_flag.eqNullSafe(F.col("billable_flag"))).alias("__changed"))
     return joined.select(cols)
@@ -88,7 +98,14 @@ def hit_details(
     return in_scope_links(time_link, time_entry, matter, source, agreements).select("detail_id").distinct()
 
 
-def _reflag_by_detail(table: DataFrame, hit_ids: DataFrame, with_change: bool) -> DataFrame:
+def hit_batch_details(batch_detail: DataFrame, linked: DataFrame) -> DataFrame:
+    """The hit detail ids that have a batch detail of record type 1 or 2."""
+    typed = batch_detail.filter(F.col("record_type").isin(1, 2)).select("detail_id")
+    return linked.join(typed, "detail_id", "left_semi")
+
+
+def reflag_by_detail(table: DataFrame, hit_ids: DataFrame, with_change: bool = False) -> DataFrame:
+    """``table`` with the rows of the hit detail ids flagged ``N``."""
     marked = hit_ids.select("detail_id").distinct().select("detail_id", F.lit(True).alias("__hit"))
     joined = table.join(marked, "detail_id", "left")
     new_flag = F.when(F.col("__hit"), F.lit("N")).otherwise(F.col("billable_flag"))
@@ -116,9 +133,7 @@ def reflag_batch_details(
     """
     if linked is None:
         linked = hit_details(time_link, time_entry, matter, source, agreements)
-    typed = batch_detail.filter(F.col("record_type").isin(1, 2)).select("detail_id")
-    hit = linked.join(typed, "detail_id", "left_semi")
-    return _reflag_by_detail(batch_detail, hit, with_change)
+    return reflag_by_detail(batch_detail, hit_batch_details(batch_detail, linked), with_change)
 
 
 def reflag_unbilled_time(
@@ -137,7 +152,7 @@ def reflag_unbilled_time(
     ``linked`` may pass in the :func:`hit_details` already computed.
     """
     hit = linked if linked is not None else hit_details(time_link, time_entry, matter, source, agreements)
-    return _reflag_by_detail(unbilled_time, hit, with_change)
+    return reflag_by_detail(unbilled_time, hit, with_change)
 
 
 def time_ledger(unbilled_time: DataFrame, billed_time: DataFrame) -> DataFrame:

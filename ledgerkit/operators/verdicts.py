@@ -29,6 +29,7 @@ from ledgerkit.operators import feed as feedops
 from ledgerkit.operators import lookups
 from ledgerkit.operators.build import price_expenses
 from ledgerkit.operators.feed import VOUCHER_KEY, sorted_rules
+from ledgerkit.schemas import FEED_FIELDS
 
 ON_DUPLICATE = ("reject", "rename")
 
@@ -169,6 +170,26 @@ def import_summary(feed: DataFrame, gate: DataFrame, verdicts: DataFrame) -> Dat
     )
 
 
+def rejected_records(feed: DataFrame, gate: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Every feed record that was not imported, as given, with the reasons.
+
+    An invalid file comes back whole, with its failed rules.  From valid files
+    come the rejected vouchers: their headers and, with the header's reasons, all
+    G/L and expense lines that belong to them.
+    """
+    invalid = gate.where("not valid").select("source_file", F.col("failed_rules").alias("reasons"))
+    rejected = verdicts.where("not accepted").select("source_file", "line_no", "reasons")
+    headers = feed.join(rejected, ["source_file", "line_no"])
+    lines = feedops.belonging(feed.where("record_type in ('G', 'E')"), headers, ["reasons"])
+    columns = ["source_file", "line_no", "reasons", *FEED_FIELDS]
+    return (
+        feed.join(invalid, "source_file")
+        .select(columns)
+        .unionByName(headers.select(columns))
+        .unionByName(lines.withColumnRenamed("header_reasons", "reasons").select(columns))
+    )
+
+
 def reject_log(
     feed: DataFrame,
     masters: MasterData,

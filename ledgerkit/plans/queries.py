@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerkit.functions.text import extract_fields, listing_narrative
 from ledgerkit.operators import build, feed as feedops, lookups, repair, reports, scope, settings, trust, verdicts
 from ledgerkit.operators.verdicts import MasterData
-from ledgerkit.plans.import_job import RECORDS, import_files, last_voucher_number, plan_import
+from ledgerkit.plans.import_job import RECORDS, import_files, last_voucher_number, run_import
 from ledgerkit.plans.repair_job import run_repair
 from ledgerkit.session import new_run_dir, shared_dir, stage
 from ledgerkit.sources import feed_text
+from ledgerkit.sources.sinks import published_rows, write_feed_files
 from ledgerkit.sources.tables import Tables
 
 SOURCE = scope.DEFAULT_SOURCE
@@ -340,8 +341,7 @@ def trust_overdraw_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def trust_funds_sequential(spark: SparkSession, sf_dir: str) -> DataFrame:
-    # The resolved trust headers feed several branches; they are written once.
-    return trust.trust_funds_sequential(stage(_trust(spark, sf_dir)))
+    return trust.trust_funds_sequential(_trust(spark, sf_dir))
 
 
 def missing_default_gl(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -456,3 +456,27 @@ def import_vouchers(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
     written = import_files(spark, t.voucher_csv, _masters(spark, t), t.firm_setting, new_run_dir(spark, "imports"))
     return spark.createDataFrame([(name, written[name]) for name in RECORDS], "table_name string, rows bigint")
+
+
+def renamed_voucher_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vouchers imported under a new invoice number where the old one is on file, with their header's place in the feed."""
+    t, out = _t(spark, sf_dir), new_run_dir(spark, "imports")
+    run_import(spark, t.voucher_feed, _masters(spark, t), out, on_duplicate="rename")
+    source = published_rows(spark, out, "voucher_source").select("source_file", "line_no", "batch_nbr", "record_nbr")
+    vouchers = published_rows(spark, out, "voucher").join(source, ["batch_nbr", "record_nbr"])
+    return vouchers.select("source_file", "line_no", *build.VOUCHER_COLUMNS)
+
+
+def trust_funds_sequential_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Voucher verdicts with trust money drawn down in file order."""
+    t = _t(spark, sf_dir)
+    return trust.verdicts_in_order(t.voucher_feed, _verdicts(spark, t), t.client, t.matter)
+
+
+def rejected_voucher_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All records an import leaves out, with the reasons; they are also written as one correction file per invoice file."""
+    t = _t(spark, sf_dir)
+    gate = _gate(t)
+    returned = stage(verdicts.rejected_records(t.voucher_feed, gate, _verdicts(spark, t, gate)))
+    write_feed_files(returned, new_run_dir(spark, "corrections"))
+    return returned

@@ -1,25 +1,40 @@
-"""The billable-time repair as a job that writes its result.
+"""The billable-time repair as a job that rewrites only the files it must.
 
-The job reads the eight tables with their declared schemas, plans the repair
-(:func:`ledgerkit.operators.repair.repair_billable_time`), writes the five
-rewritten tables into one new version folder of the warehouse -- counting rows
-written and rows changed in the same pass -- adds one audit-log row per
-rewritten table, and publishes the version.  Billed time is never written.
+Tables are sets of Parquet files.  For each of the five tables the job first
+finds the files that hold a row to change, reading only the few columns that
+tell; then it rewrites those files into one new version folder of the warehouse.
+The version's manifest lists, per table, the new files and the untouched old
+ones.  With one audit-log row per table, everything is published at once.
+Billed time is never written.
 
-Tables already rewritten by an earlier published run are read from the
-warehouse, so a rerun after a completed run changes nothing, and a run stopped
-before publishing leaves no trace in the published state.
+Tables that an earlier run published are read from there, so a run after a
+completed one changes nothing and writes no table file, and a run stopped before
+publishing leaves no trace in the published state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.operators.repair import DEFAULT_MIN_YEAR, audit_rows, hit_details, repair_billable_time
+from ledgerkit.operators.repair import (
+    DEFAULT_MIN_YEAR,
+    audit_rows,
+    flag_entries,
+    hit_batch_details,
+    hit_details,
+    itd_fee_totals,
+    merge_itd_summary,
+    merge_period_summary,
+    period_fee_totals,
+    reflag_by_detail,
+)
 from ledgerkit.operators.scope import DEFAULT_AGREEMENTS, DEFAULT_SOURCE
 from ledgerkit.schemas import SCHEMAS
 from ledgerkit.session import stage
@@ -36,18 +51,40 @@ AUDIT_LOG = "audit_log"
 DEFAULT_ACTOR = "ledgerkit repair"
 
 
-def current_tables(spark: SparkSession, location: str, warehouse: str) -> dict[str, DataFrame]:
-    """The eight input tables: the newest published version where one exists,
-    else the firm's stored tables."""
-    base = Tables(spark, location)
-    published = published_tables(spark, warehouse) or {}
-    names = ("time_entry", "matter", "time_link", "batch_detail", "unbilled_time", "billed_time",
-             "fee_period_summary", "fee_itd_summary")
+@dataclass
+class _Files:
+    """A table as files of one schema; ``rows`` adds each row's file, as ``__file``, and its place in it, as ``__row``."""
+
+    spark: SparkSession
+    name: str
+    paths: list[str]
+
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        paths = self.paths if paths is None else list(paths)
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMAS[self.name])
+        return self.spark.read.schema(SCHEMAS[self.name]).parquet(*paths)
+
+    def rows(self, paths: Sequence[str] | None = None) -> DataFrame:
+        return self.read(paths).select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+
+
+def current_files(spark: SparkSession, location: str, warehouse: str) -> dict[str, _Files]:
+    """The files of the rewritten tables: those of the newest published version, else the firm's stored ones."""
+    base, published = Tables(spark, location), published_tables(spark, warehouse) or {}
     return {
-        n: spark.read.schema(SCHEMAS[n]).parquet(*published[n]) if n in published else base[n] for n in names
+        name: _Files(spark, name, published.get(name) or [unquote(path) for path in base[name].inputFiles()])
+        for name in REWRITTEN
     }
 
 
+def _surplus_copies(entries: DataFrame) -> DataFrame:
+    """The places (__file, __row) of all rows but one of each repeated entry."""
+    place = F.struct("__file", "__row")
+    repeated = entries.groupBy("entry_id").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
+    return entries.join(repeated, "entry_id").where(place != F.col("first")).select("__file", "__row")
+
+
 def run_repair(
     spark: SparkSession,
     location: str,
@@ -58,47 +95,55 @@ def run_repair(
     actor: str = DEFAULT_ACTOR,
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
-    """Run one repair; returns (table_name, rows, changed) per rewritten table."""
+    """Run one repair; returns table_name, the rows its new version has, and the rows changed, per table."""
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    t = current_tables(spark, location, warehouse)
-    # The hit detail ids feed two rewrites; they are materialized once.
-    linked = stage(hit_details(t["time_link"], t["time_entry"], t["matter"], source, agreements))
+    base, files = Tables(spark, location), current_files(spark, location, warehouse)
     version = next_version_id(spark, warehouse)
-    written: dict[str, str] = {}
     counts = []
 
-    def write(name: str, df: DataFrame) -> None:
-        obs = Observation(f"repair_{name}")
-        path = version_path(warehouse, version, name)
-        (
-            df.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("__changed")).alias("changed"))
-            .drop("__changed")
-            .write.mode("errorifexists")
-            .parquet(path)
-        )
-        metrics = obs.get
-        counts.append((name, int(metrics["rows"]), int(metrics["changed"])))
-        written[name] = path
-
-    first = repair_billable_time(
-        t["time_entry"], t["matter"], t["time_link"], t["batch_detail"], t["unbilled_time"],
-        t["billed_time"], t["fee_period_summary"], t["fee_itd_summary"],
-        source=source, min_year=min_year, agreements=agreements, linked=linked,
-    )
-    for name in ("time_entry", "batch_detail", "unbilled_time"):
-        write(name, first.tables()[name])
-    # The summaries are refreshed from the unbilled time just written.
-    repaired = spark.read.schema(SCHEMAS["unbilled_time"]).parquet(written["unbilled_time"])
-    second = repair_billable_time(
-        t["time_entry"], t["matter"], t["time_link"], t["batch_detail"], t["unbilled_time"],
-        t["billed_time"], t["fee_period_summary"], t["fee_itd_summary"],
-        source=source, min_year=min_year, agreements=agreements, linked=linked, repaired_unbilled=repaired,
+    def rewrite(name: str, to_change: DataFrame, repaired: Callable[[DataFrame], DataFrame]) -> None:
+        """Write the files that ``to_change`` names anew, as ``repaired`` makes them, and keep the others."""
+        table, changed = files[name], 0
+        touched = sorted(unquote(row[0]) for row in to_change.select("__file").distinct().collect())
+        if touched:
+            new = repaired(table.rows(touched)).repartition(len(touched), "__file").drop("__file", "__row")
+            path, seen = version_path(warehouse, version, name), Observation(f"repair_{name}")
+            new.observe(seen, F.count_if("__changed").alias("changed")).drop("__changed").write.parquet(path)
+            changed = int(seen.get["changed"])
+            kept = sorted({_plain(path) for path in table.paths} - {_plain(path) for path in touched})
+            table.paths = kept + [unquote(path) for path in table.read([path]).inputFiles()]
+        counts.append((name, table.read().count(), changed))
+
+    linked = stage(hit_details(base.time_link, files["time_entry"].read(), base.matter, source, agreements))
+    entries = files["time_entry"].rows()
+    surplus = stage(_surplus_copies(entries))
+    wrong = flag_entries(entries, base.matter, source, agreements, with_change=True).where("__changed")
+    rewrite(
+        "time_entry",
+        wrong.select("__file").unionByName(surplus.select("__file")),
+        lambda rows: flag_entries(
+            rows.join(surplus, ["__file", "__row"], "left_anti"), base.matter, source, agreements, with_change=True
+        ),
     )
-    for name in ("fee_period_summary", "fee_itd_summary"):
-        write(name, second.tables()[name])
+    hits = {"batch_detail": stage(hit_batch_details(files["batch_detail"].read(), linked)), "unbilled_time": linked}
+    for name, hit in hits.items():
+        wrong = files[name].rows().join(hit, "detail_id", "left_semi").where("not (billable_flag <=> 'N')")
+        rewrite(name, wrong, lambda rows, hit=hit: reflag_by_detail(rows, hit, with_change=True))
+
+    # The summaries are refreshed from the repaired unbilled time.
+    ledgers = files["unbilled_time"].read(), base.billed_time, base.matter
+    period = stage(period_fee_totals(*ledgers, min_year, agreements))
+    to_date = stage(itd_fee_totals(*ledgers, agreements))
+    for name, merge, totals in (
+        ("fee_period_summary", merge_period_summary, period),
+        ("fee_itd_summary", merge_itd_summary, to_date),
+    ):
+        refreshed = partial(merge, totals=totals, with_change=True)
+        rewrite(name, refreshed(files[name].rows()).where("__changed"), refreshed)
+
     summary = spark.createDataFrame(counts, "table_name string, rows bigint, changed bigint")
     # The log belongs to the version: both appear together or not at all.
-    written[AUDIT_LOG] = version_path(warehouse, version, AUDIT_LOG)
-    audit_rows(summary, actor, run_ts).write.mode("errorifexists").parquet(written[AUDIT_LOG])
-    publish_version(spark, warehouse, version, written)
+    log = version_path(warehouse, version, AUDIT_LOG)
+    audit_rows(summary, actor, run_ts).write.mode("errorifexists").parquet(log)
+    publish_version(spark, warehouse, version, {name: table.paths for name, table in files.items()} | {AUDIT_LOG: log})
     return summary

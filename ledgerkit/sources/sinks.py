@@ -14,10 +14,12 @@ import os
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ledgerkit.schemas import FEED_FIELDS, FEED_HEADER_NAMES
+
 MANIFESTS = "_manifests"
 VERSIONS = "versions"
 
@@ -45,6 +47,23 @@ def export_report_csv(df: DataFrame, path: str, single_file: bool = False) -> No
     )
 
 
+def write_feed_files(feed: DataFrame, path: str) -> None:
+    """Write feed records as invoice CSV files again, exactly one per source file, with its header line.
+
+    The files lie in folders ``source_file=<name>`` under ``path``.  Source files
+    are written in parallel, and each is streamed in line order by one task.
+    """
+
+    def quoted(name: str) -> Column:
+        return F.when(F.col(name).isNull(), "").otherwise(F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"')))
+
+    lines = feed.select("source_file", "line_no", F.concat_ws(",", *map(quoted, FEED_FIELDS)).alias("value"))
+    header = F.lit(",".join(FEED_HEADER_NAMES))
+    headers = feed.select("source_file").distinct().select("source_file", F.lit(1).cast("bigint").alias("line_no"), header.alias("value"))
+    ordered = headers.unionByName(lines).repartition("source_file").sortWithinPartitions("source_file", "line_no")
+    ordered.select("source_file", "value").write.partitionBy("source_file").option("lineSep", "\r\n").text(path)
+
+
 def write_observed(df: DataFrame, path: str, name: str, mode: str = "errorifexists") -> int:
     """Write ``df`` as Parquet and return the rows written, counted in the same pass."""
     obs = Observation(name)
