@@ -15,6 +15,7 @@ publishing leaves no trace in the published state.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -51,6 +52,11 @@ AUDIT_LOG = "audit_log"
 DEFAULT_ACTOR = "ledgerkit repair"
 
 
+def _path(uri: str) -> str:
+    """A file's path from the encoded URI that Spark gives; local ones have one slash in some places and three in others."""
+    return re.sub(r"^file:/+", "/", unquote(uri))
+
+
 @dataclass
 class _Files:
     """A table as files of one schema; ``rows`` adds each row's file, as ``__file``, and its place in it, as ``__row``."""
@@ -72,10 +78,11 @@ class _Files:
 def current_files(spark: SparkSession, location: str, warehouse: str) -> dict[str, _Files]:
     """The files of the rewritten tables: those of the newest published version, else the firm's stored ones."""
     base, published = Tables(spark, location), published_tables(spark, warehouse) or {}
-    return {
-        name: _Files(spark, name, published.get(name) or [unquote(path) for path in base[name].inputFiles()])
-        for name in REWRITTEN
-    }
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.parquet(*published[name]) if name in published else base[name]
+
+    return {name: _Files(spark, name, list(map(_path, stored(name).inputFiles()))) for name in REWRITTEN}
 
 
 def _surplus_copies(entries: DataFrame) -> DataFrame:
@@ -104,14 +111,13 @@ def run_repair(
     def rewrite(name: str, to_change: DataFrame, repaired: Callable[[DataFrame], DataFrame]) -> None:
         """Write the files that ``to_change`` names anew, as ``repaired`` makes them, and keep the others."""
         table, changed = files[name], 0
-        touched = sorted(unquote(row[0]) for row in to_change.select("__file").distinct().collect())
+        touched = sorted(_path(row[0]) for row in to_change.select("__file").distinct().collect())
         if touched:
             new = repaired(table.rows(touched)).repartition(len(touched), "__file").drop("__file", "__row")
             path, seen = version_path(warehouse, version, name), Observation(f"repair_{name}")
             new.observe(seen, F.count_if("__changed").alias("changed")).drop("__changed").write.parquet(path)
             changed = int(seen.get["changed"])
-            kept = sorted({_plain(path) for path in table.paths} - {_plain(path) for path in touched})
-            table.paths = kept + [unquote(path) for path in table.read([path]).inputFiles()]
+            table.paths = sorted({*table.paths} - {*touched}) + list(map(_path, table.read([path]).inputFiles()))
         counts.append((name, table.read().count(), changed))
 
     linked = stage(hit_details(base.time_link, files["time_entry"].read(), base.matter, source, agreements))

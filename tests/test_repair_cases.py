@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.keys import code_key, display_code
 from ledgerkit.operators import repair, reports, scope
-from ledgerkit.plans.repair_job import run_repair
-from ledgerkit.sources.sinks import published_rows
+from ledgerkit.plans.repair_job import REWRITTEN, run_repair
+from ledgerkit.sources.sinks import published_rows, published_tables
+from ledgerkit.sources.tables import Tables, table_path
 from tests.builders import table
 
 
@@ -183,9 +184,34 @@ def test_repair_job_twice_changes_nothing(spark, sf_small, tmp_path):
     assert log.filter(F.col("comment") == F.lit("time_entry: 0 rows changed")).count() == 1
 
 
+def test_repair_rewrites_only_files_with_changes(spark, sf_small, tmp_path):
+    run_repair(spark, sf_small, str(tmp_path / "first"))
+    repaired = published_tables(spark, str(tmp_path / "first"))
+    # The repaired tables as several files each, in a folder whose name has to be encoded in URIs.
+    firm, warehouse = str(tmp_path / "firm 100%"), str(tmp_path / "second")
+    stored = Tables(spark, sf_small)
+    for name in ("matter", "time_link", "billed_time"):
+        stored[name].write.parquet(table_path(firm, name))
+    keys = {"time_entry": "entry_id", "batch_detail": "detail_id", "unbilled_time": "detail_id"}
+    undone = scope.affected_entries(stored.time_entry, stored.matter).agg(F.min("entry_id")).first()[0]
+    for name in REWRITTEN:
+        rows = spark.read.parquet(*repaired[name]).repartitionByRange(4, keys.get(name, "matter_id"))
+        if name == "time_entry":  # one entry is flagged billable again
+            flag = F.when(F.col("entry_id") == undone, "Y").otherwise(F.col("billable_flag"))
+            rows = rows.withColumn("billable_flag", flag)
+        rows.write.parquet(table_path(firm, name))
+    result = {r.table_name: (r.rows, r.changed) for r in run_repair(spark, firm, warehouse).collect()}
+    assert result == {name: (spark.read.parquet(*repaired[name]).count(), int(name == "time_entry")) for name in REWRITTEN}
+    published = published_tables(spark, warehouse)
+    new = {name: [path for path in published[name] if "/second/" in path] for name in REWRITTEN}
+    assert {name: len(paths) for name, paths in new.items()} == {name: int(name == "time_entry") for name in REWRITTEN}
+    assert len(published["time_entry"]) == 4
+    after, before = (spark.read.parquet(*tables["time_entry"]) for tables in (published, repaired))
+    assert after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["time_entry", "unbilled_time"])
 def test_repair_keeps_rows_and_amounts(spark, sf_small, name):
-    from ledgerkit.sources.tables import Tables
     t = Tables(spark, sf_small)
     result = repair.repair_billable_time(
         t.time_entry, t.matter, t.time_link, t.batch_detail, t.unbilled_time, t.billed_time,
