@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import os
+from unittest.mock import Mock
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerkit.operators import feed as feedops
 from ledgerkit.operators.repair import reflag_time_entries
+from ledgerkit.operators.verdicts import MasterData
+from ledgerkit.plans import import_job
 from ledgerkit.sources.tables import Tables
 from ledgerkit.streaming.feed_gate import read_gate, start_gate_stream
+from ledgerkit.streaming.imports import imported_files, start_import_stream
 from ledgerkit.streaming.time_entries import read_reflagged, start_reflag_stream
 from tests.compare import rows_of_spark
 
@@ -61,3 +67,24 @@ def test_gate_stream_judges_each_file_once(spark, sf_small, tmp_path):
     start_gate_stream(spark, os.path.join(landing, "*"), manifests, staging, gate, ckpt).awaitTermination()
     start_gate_stream(spark, os.path.join(landing, "*"), manifests, staging, gate, ckpt).awaitTermination()
     assert rows_of_spark(read_gate(spark, gate)) == rows_of_spark(feedops.file_gate(fd))
+
+
+def test_import_stream_with_a_stop_equals_one_import(spark, sf_mid, tmp_path, monkeypatch):
+    t = Tables(spark, sf_mid)
+    masters = MasterData.of(spark, t.ap_vendor, t.posted_voucher, t.client, t.matter)
+    landing, out, ckpt, whole = (str(tmp_path / n) for n in ("landing", "out", "ckpt", "whole"))
+
+    def land(name, rows):
+        rows.coalesce(1).write.parquet(os.path.join(landing, name))
+        start_import_stream(spark, os.path.join(landing, "*"), masters, t.firm_setting, out, ckpt).awaitTermination()
+
+    middle = t.voucher_csv.where("source_file like '%/vouchers_%'").agg(F.min("source_file")).first()[0]
+    with monkeypatch.context() as patch:
+        patch.setattr(import_job, "publish_version", Mock(side_effect=OSError("stopped")))
+        with pytest.raises(StreamingQueryException):
+            land("a", t.voucher_csv.where(F.col("source_file") <= middle))
+    assert imported_files(spark, out).count() == 0
+    land("b", t.voucher_csv.where(F.col("source_file") > middle))
+    import_job.import_files(spark, t.voucher_csv, masters, t.firm_setting, whole)
+    assert rows_of_spark(imported_files(spark, out)) == rows_of_spark(imported_files(spark, whole))
+    assert imported_files(spark, out).count() > 1
