@@ -11,8 +11,10 @@ whole group is equal: two sets that differ in d n-grams agree in all but d
 groups, so with more groups than the similarity allows differences, every pair
 that must be linked meets at least once.  In each meeting place all documents
 are first compared with one of them, which joins groups of copies at a cost in
-proportion to their size; only documents that are still apart afterwards go
-through the tree, in blocks of bounded size.
+proportion to their size.  Of the documents that are still apart, those with too
+many n-grams of their own cannot be linked and drop out, so that a large group of
+near copies is not compared in all pairs.  The others go through the tree, in
+blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -245,6 +247,24 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _able_to_link(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The nodes (node, component) that may still be linked with one of another component.
+
+    Such a partner has at least ``percent`` of the node's n-grams, so that many
+    must occur in another component.  Near copies that differ too much each have
+    more n-grams of their own than that; they would otherwise be compared in all
+    pairs.
+    """
+    sets = sets.withColumnRenamed("doc_id", "node")
+    grams = sets.join(nodes, "node").select("node", "component", F.explode("grams").alias("gram"))
+    common = stage(
+        grams.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
+    )
+    shared = grams.select("node", "gram").join(common, "gram", "left_semi").groupBy("node").agg(F.count_distinct("gram").alias("shared"))
+    least = sets.groupBy("node").agg(F.min(F.size("grams")).alias("n"))
+    return stage(shared.join(least, "node").where(100 * F.col("shared") >= percent * F.col("n")).select("node"))
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that share at least ``percent`` of their distinct runs of ``size`` words.
 
@@ -272,7 +292,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     ids = known.select("set_id", "n_grams", "doc_id").distinct()
     copies = stage(ids.join(nodes, ["set_id", "n_grams"]).where("doc_id <> node").select("set_id", "doc_id"))
     own = known.join(copies, ["set_id", "doc_id"], "left_anti")
-    meetings = own.select(F.col("doc_id").alias("node"), F.explode(F.array_distinct("places")).alias("place"))
+    # Dealt out once, for the counting as well as for the join with its result.
+    meetings = own.select(F.col("doc_id").alias("node"), F.explode(F.array_distinct("places")).alias("place")).repartition("place")
 
     hubs = meetings.groupBy("place").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Most places have one document; only the others are needed from here on.
@@ -282,8 +303,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     def ends(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        needed = texts.join(ends(pairs), "doc_id", "left_semi")
+    def sets_of(ids: DataFrame) -> DataFrame:
+        needed = texts.join(ids, "doc_id", "left_semi")
         return stage(needed.mapInArrow(_sets(size), "doc_id bigint, grams array<bigint>"))
 
     counts = stage(own.select("doc_id", "counts").join(ends(first), "doc_id", "left_semi").distinct())
@@ -295,17 +316,23 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         .distinct()
     )
     # Documents that share an id are one node, whatever their texts.
-    links = stage(_similar(near, sets_of(near), percent))
+    links = stage(_similar(near, sets_of(ends(near)), percent))
     joined = stage(connected_components(links))
 
-    labelled = met.drop("hub").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_places = (
-        labelled.groupBy("place")
-        .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("n > 2 and low <> high")  # the one pair of two has been compared
-        .select("place", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
-    )
-    members = labelled.join(open_places, "place").withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
+    labelled = stage(met.drop("hub").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
+
+    def still_open(members: DataFrame) -> DataFrame:
+        """Places where documents of several components meet, other than the one pair of two that has been compared."""
+        found = members.groupBy("place").agg(
+            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+        )
+        return found.where("n > 2 and low <> high").select("place", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
+
+    apart = labelled.join(still_open(labelled), "place", "left_semi")
+    nodes_apart = stage(apart.select("node", "component").distinct())
+    able = _able_to_link(nodes_apart, sets_of(nodes_apart.select(F.col("node").alias("doc_id"))), percent)
+    apart = stage(apart.join(able, "node", "left_semi"))
+    members = apart.join(still_open(apart), "place").withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
     blocks = members.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).select(
         "place", "node", "component", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")
     )
@@ -316,7 +343,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         .distinct()
     )
     rest = stage(rest.join(near, ["a", "b"], "left_anti"))
-    more = stage(_similar(rest, sets_of(rest), percent))
+    more = stage(_similar(rest, sets_of(ends(rest)), percent))
     if not more.isEmpty():
         joined = stage(connected_components(links.unionByName(more)))
     classes = nodes.join(joined, "node", "left").select(

@@ -303,3 +303,23 @@ def test_pipeline_keeps_columns_and_rows(spark, sf_small):
         assert 0 < after.count() <= before.count()
         before = after
     assert corpus_pipeline.run(spark, sf_small).where("not exact").isEmpty()
+
+
+def test_near_copies_that_differ_too_much_are_not_compared_in_all_pairs(spark, monkeypatch):
+    """Copies of one text with words of their own, of which a few pairs are alike."""
+    rng = random.Random(6)
+    base, texts = [f"w{i}" for i in range(200)], []
+    for i in range(300):
+        words = list(base)
+        for at in rng.sample(range(200), 12):
+            words[at] = f"own{i}_{at}"
+        texts.append(" ".join(words))
+    texts += [texts[i].replace("w7 ", "changed ") for i in (5, 9, 9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    compared = []
+    similar = ngram_join._similar
+    monkeypatch.setattr(ngram_join, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    groups = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs, 3, 90).collect()}
+    expected = {i: i for i in range(300)} | {300: 5, 301: 9, 302: 9}
+    assert groups == expected
+    assert sum(compared) < 2 * len(texts)
