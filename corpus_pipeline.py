@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.llm import bpe, decontamination, line_dedup, ngram_join, quality_rules
 from ledgerkit.llm.documents import read_corpus_table
+from ledgerkit.llm.lines import words_of
 from ledgerkit.session import stage
 
 
@@ -22,12 +23,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with lines that ten or more share left in the first of them only; lengths are counted anew.
+    """Documents with lines that ten or more share left in the first of them only; lengths are counted anew.
 
-    A text with many copies thus stays whole once.
+    A text with many copies thus stays whole once.  Documents of which the
+    removal leaves fewer words than the quality rules ask for, such as the other
+    copies, go; those that lose no line stay as they are.
     """
-    kept = line_dedup.without_shared_lines(docs, keep_first=True).select(*docs.columns)
-    return kept.withColumn("n_chars", F.char_length("text").cast("bigint"))
+    kept = line_dedup.without_shared_lines(docs, keep_first=True)
+    whole = (F.col("n_dropped") == 0) | (F.size(words_of(F.col("text"))) >= quality_rules.MIN_WORDS)
+    return kept.where(whole).select(*docs.columns).withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
