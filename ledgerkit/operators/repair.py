@@ -279,6 +279,41 @@ def merge_itd_summary(
     return _merge(summary, totals, ITD_KEYS, True, literal, with_change)
 
 
+def summary_adjustments(
+    unbilled_time: DataFrame, hit_ids: DataFrame, matter: DataFrame, agreements: Sequence[str] = DEFAULT_AGREEMENTS
+) -> DataFrame:
+    """What the reflagging of unbilled time changes in the fee summaries, per key of the period summary.
+
+    Rows of hit detail ids on non-billable matters that are not flagged ``N`` yet
+    lose their billable hours, if flagged ``Y``, and gain non-billable ones.
+    """
+    zero = F.lit(0).cast(HOURS)
+    changed = (
+        unbilled_time.where(~F.coalesce(_flag_is("N"), F.lit(False)))
+        .join(hit_ids.select("detail_id").distinct(), "detail_id", "left_semi")
+        .join(nonbillable_matters(matter, agreements).select("matter_id"), "matter_id", "left_semi")
+    )
+    return changed.groupBy(*PERIOD_KEYS).agg(
+        F.sum(F.when(_flag_is("Y"), F.coalesce("hours_to_bill", zero)).otherwise(zero)).alias("fewer"),
+        F.sum(F.coalesce("actual_hours", zero)).alias("more"),
+    )
+
+
+def adjust_summary(summary: DataFrame, adjustments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored summaries with the adjustments of their keys, nulls equal, and ``__changed``, whether there were any."""
+    changes = adjustments.groupBy(*(F.col(k).alias(f"__a_{k}") for k in keys)).agg(
+        F.sum("fewer").alias("__fewer"), F.sum("more").alias("__more")
+    )
+    joined = summary.join(changes, [summary[k].eqNullSafe(changes[f"__a_{k}"]) for k in keys], "left")
+    met, zero = F.col("__more").isNotNull(), F.lit(0).cast(HOURS)
+    new = {
+        "billable_hours": (F.coalesce("billable_hours", zero) - F.col("__fewer")).cast(HOURS),
+        "nonbillable_hours": (F.coalesce("nonbillable_hours", zero) + F.col("__more")).cast(HOURS),
+    }
+    columns = [F.when(met, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in summary.columns]
+    return joined.select(*columns, met.alias("__changed"))
+
+
 @dataclass
 class RepairResult:
     """The five rewritten tables of one repair, each with a ``__changed`` column."""

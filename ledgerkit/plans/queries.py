@@ -17,6 +17,7 @@ from ledgerkit.functions.text import extract_fields, listing_narrative
 from ledgerkit.operators import build, feed as feedops, lookups, repair, reports, scope, settings, trust, verdicts
 from ledgerkit.operators.verdicts import MasterData
 from ledgerkit.plans.import_job import RECORDS, import_files, last_voucher_number, run_import
+from ledgerkit.plans import repair_job
 from ledgerkit.plans.repair_job import run_repair
 from ledgerkit.session import new_run_dir, shared_dir, stage
 from ledgerkit.sources import feed_text
@@ -124,6 +125,11 @@ def billable_time_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_repair(spark, sf_dir, warehouse, source=SOURCE, actor=ACTOR)
 
 
+def adjust_fee_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Summary rows that a repair of unbilled time changes, adjusted by the changed time alone."""
+    return repair_job.adjust_fee_summaries(spark, sf_dir, new_run_dir(spark, "warehouse"), source=SOURCE, actor=ACTOR)
+
+
 def repair_audit_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     changes = _repair_result(_t(spark, sf_dir)).change_counts()
     run_ts = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)

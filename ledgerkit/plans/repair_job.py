@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators.repair import (
     DEFAULT_MIN_YEAR,
+    ITD_KEYS,
+    MEASURE_NAMES,
+    PERIOD_KEYS,
+    adjust_summary,
     audit_rows,
     flag_entries,
     hit_batch_details,
@@ -35,6 +39,7 @@ from ledgerkit.operators.repair import (
     merge_period_summary,
     period_fee_totals,
     reflag_by_detail,
+    summary_adjustments,
 )
 from ledgerkit.operators.scope import DEFAULT_AGREEMENTS, DEFAULT_SOURCE
 from ledgerkit.schemas import SCHEMAS
@@ -85,6 +90,43 @@ def current_files(spark: SparkSession, location: str, warehouse: str) -> dict[st
     return {name: _Files(spark, name, list(map(_path, stored(name).inputFiles()))) for name in REWRITTEN}
 
 
+class _NewVersion:
+    """A version of the tables in which only files with changes are new."""
+
+    def __init__(self, spark: SparkSession, location: str, warehouse: str):
+        self.spark, self.warehouse = spark, warehouse
+        self.files = current_files(spark, location, warehouse)
+        self.version = next_version_id(spark, warehouse)
+        self.changed = dict.fromkeys(self.files, 0)
+
+    def rewrite(self, name: str, to_change: DataFrame, repaired: Callable[[DataFrame], DataFrame]) -> None:
+        """Write the files that ``to_change`` names anew, as ``repaired`` makes them, and keep the others."""
+        table = self.files[name]
+        touched = sorted(_path(row[0]) for row in to_change.select("__file").distinct().collect())
+        if not touched:
+            return
+        new = repaired(table.rows(touched)).repartition(len(touched), "__file").drop("__file", "__row")
+        path, seen = version_path(self.warehouse, self.version, name), Observation(f"repair_{name}")
+        new.observe(seen, F.count_if("__changed").alias("changed")).drop("__changed").write.parquet(path)
+        self.changed[name] = int(seen.get["changed"])
+        table.paths = sorted({*table.paths} - {*touched}) + list(map(_path, table.read([path]).inputFiles()))
+
+    def publish(self, actor: str, run_ts: dt.datetime) -> DataFrame:
+        """Publish the tables with an audit log; returns table_name, the rows each table has now, and the rows changed."""
+        counts = [(name, table.read().count(), self.changed[name]) for name, table in self.files.items()]
+        summary = self.spark.createDataFrame(counts, "table_name string, rows bigint, changed bigint")
+        # The log belongs to the version: both appear together or not at all.
+        log = version_path(self.warehouse, self.version, AUDIT_LOG)
+        audit_rows(summary, actor, run_ts).write.mode("errorifexists").parquet(log)
+        tables = {name: table.paths for name, table in self.files.items()}
+        publish_version(self.spark, self.warehouse, self.version, tables | {AUDIT_LOG: log})
+        return summary
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+
+
 def _surplus_copies(entries: DataFrame) -> DataFrame:
     """The places (__file, __row) of all rows but one of each repeated entry."""
     place = F.struct("__file", "__row")
@@ -103,28 +145,13 @@ def run_repair(
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
     """Run one repair; returns table_name, the rows its new version has, and the rows changed, per table."""
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    base, files = Tables(spark, location), current_files(spark, location, warehouse)
-    version = next_version_id(spark, warehouse)
-    counts = []
-
-    def rewrite(name: str, to_change: DataFrame, repaired: Callable[[DataFrame], DataFrame]) -> None:
-        """Write the files that ``to_change`` names anew, as ``repaired`` makes them, and keep the others."""
-        table, changed = files[name], 0
-        touched = sorted(_path(row[0]) for row in to_change.select("__file").distinct().collect())
-        if touched:
-            new = repaired(table.rows(touched)).repartition(len(touched), "__file").drop("__file", "__row")
-            path, seen = version_path(warehouse, version, name), Observation(f"repair_{name}")
-            new.observe(seen, F.count_if("__changed").alias("changed")).drop("__changed").write.parquet(path)
-            changed = int(seen.get["changed"])
-            table.paths = sorted({*table.paths} - {*touched}) + list(map(_path, table.read([path]).inputFiles()))
-        counts.append((name, table.read().count(), changed))
-
+    base, new = Tables(spark, location), _NewVersion(spark, location, warehouse)
+    files = new.files
     linked = stage(hit_details(base.time_link, files["time_entry"].read(), base.matter, source, agreements))
     entries = files["time_entry"].rows()
     surplus = stage(_surplus_copies(entries))
     wrong = flag_entries(entries, base.matter, source, agreements, with_change=True).where("__changed")
-    rewrite(
+    new.rewrite(
         "time_entry",
         wrong.select("__file").unionByName(surplus.select("__file")),
         lambda rows: flag_entries(
@@ -134,7 +161,7 @@ def run_repair(
     hits = {"batch_detail": stage(hit_batch_details(files["batch_detail"].read(), linked)), "unbilled_time": linked}
     for name, hit in hits.items():
         wrong = files[name].rows().join(hit, "detail_id", "left_semi").where("not (billable_flag <=> 'N')")
-        rewrite(name, wrong, lambda rows, hit=hit: reflag_by_detail(rows, hit, with_change=True))
+        new.rewrite(name, wrong, lambda rows, hit=hit: reflag_by_detail(rows, hit, with_change=True))
 
     # The summaries are refreshed from the repaired unbilled time.
     ledgers = files["unbilled_time"].read(), base.billed_time, base.matter
@@ -145,11 +172,43 @@ def run_repair(
         ("fee_itd_summary", merge_itd_summary, to_date),
     ):
         refreshed = partial(merge, totals=totals, with_change=True)
-        rewrite(name, refreshed(files[name].rows()).where("__changed"), refreshed)
-
-    summary = spark.createDataFrame(counts, "table_name string, rows bigint, changed bigint")
-    # The log belongs to the version: both appear together or not at all.
-    log = version_path(warehouse, version, AUDIT_LOG)
-    audit_rows(summary, actor, run_ts).write.mode("errorifexists").parquet(log)
-    publish_version(spark, warehouse, version, {name: table.paths for name, table in files.items()} | {AUDIT_LOG: log})
-    return summary
+        new.rewrite(name, refreshed(files[name].rows()).where("__changed"), refreshed)
+    return new.publish(actor, run_ts or _now())
+
+
+def adjust_fee_summaries(
+    spark: SparkSession,
+    location: str,
+    warehouse: str,
+    source: str = DEFAULT_SOURCE,
+    min_year: int = DEFAULT_MIN_YEAR,
+    agreements: Sequence[str] = DEFAULT_AGREEMENTS,
+    actor: str = DEFAULT_ACTOR,
+    run_ts: dt.datetime | None = None,
+) -> DataFrame:
+    """Reflag unbilled time and carry only what that changes into the stored fee summaries.
+
+    The ledgers are not added up again, so summaries that were stale stay so.
+    Returns the summary rows that were adjusted, as they are now.  The reflagged
+    unbilled time and both summaries are published together; a second run
+    adjusts nothing.
+    """
+    base, new = Tables(spark, location), _NewVersion(spark, location, warehouse)
+    files = new.files
+    linked = stage(hit_details(base.time_link, files["time_entry"].read(), base.matter, source, agreements))
+    period = stage(summary_adjustments(files["unbilled_time"].read(), linked, base.matter, agreements))
+    wrong = files["unbilled_time"].rows().join(linked, "detail_id", "left_semi").where("not (billable_flag <=> 'N')")
+    new.rewrite("unbilled_time", wrong, lambda rows: reflag_by_detail(rows, linked, with_change=True))
+    adjusted = []
+    for summary, name, keys, changes in (
+        ("period", "fee_period_summary", PERIOD_KEYS, period.where(F.col("period_year") >= min_year)),
+        ("itd", "fee_itd_summary", ITD_KEYS, period),
+    ):
+        adjust = partial(adjust_summary, adjustments=changes, keys=keys)
+        rows = stage(adjust(files[name].rows()).where("__changed"))
+        new.rewrite(name, rows, adjust)
+        types = SCHEMAS["fee_period_summary"]
+        shown = (F.col(k) if k in keys else F.lit(None).cast(types[k].dataType).alias(k) for k in PERIOD_KEYS)
+        adjusted.append(rows.select(F.lit(summary).alias("summary"), *shown, *MEASURE_NAMES))
+    new.publish(actor, run_ts or _now())
+    return adjusted[0].unionByName(adjusted[1])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.keys import code_key, display_code
 from ledgerkit.operators import repair, reports, scope
-from ledgerkit.plans.repair_job import REWRITTEN, run_repair
+from ledgerkit.plans.repair_job import REWRITTEN, adjust_fee_summaries, run_repair
 from ledgerkit.sources.sinks import published_rows, published_tables
 from ledgerkit.sources.tables import Tables, table_path
 from tests.builders import table
@@ -210,6 +210,15 @@ def test_repair_rewrites_only_files_with_changes(spark, sf_small, tmp_path):
     assert after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()
 
 
+def test_summaries_are_adjusted_once(spark, sf_small, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    assert adjust_fee_summaries(spark, sf_small, warehouse).count() > 0
+    published = published_tables(spark, warehouse)
+    assert adjust_fee_summaries(spark, sf_small, warehouse).count() == 0
+    again = published_tables(spark, warehouse)
+    assert {name: again[name] for name in REWRITTEN} == {name: published[name] for name in REWRITTEN}
+
+
 @pytest.mark.parametrize("name", ["time_entry", "unbilled_time"])
 def test_repair_keeps_rows_and_amounts(spark, sf_small, name):
     t = Tables(spark, sf_small)
