@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators.verdicts import MasterData
 from ledgerkit.plans import import_job
-from ledgerkit.operators import build
+from ledgerkit.operators import build, lookups
 from ledgerkit.plans.import_job import RECORDS, import_files, plan_import, run_import
 from ledgerkit.sources.counters import claim_numbers
 from ledgerkit.sources.feed_text import check_headers
@@ -137,9 +137,27 @@ def test_a_stopped_run_gets_its_numbers_again(spark, sf_small, tmp_path, monkeyp
     assert {max(v) - min(v) for v in by_file.values()} == {len(by_file)}
 
 
-def test_renamed_invoices_are_logged(spark, sf_mid):
-    t = Tables(spark, sf_mid)
-    masters = MasterData.of(spark, t.ap_vendor, t.posted_voucher, t.client, t.matter)
-    renamed = plan_import(t.voucher_feed, masters, on_duplicate="rename")
-    logged = renamed.reject_log.where("rule in ('collision', 'too_long')")
-    assert logged.join(renamed.numbered, ["source_file", "line_no"], "left_anti").isEmpty() and not logged.isEmpty()
+def test_renamed_invoices_are_logged(spark):
+    """Made-up vouchers already on file: two get one new number, one a long number, one is not imported."""
+    long = "L" * 20
+    taken = [f"{long[:18]}_{n}" for n in range(1, 10)]  # the next free number has two digits
+    given = [("f1", 2, "I1"), ("f2", 2, "I1"), ("f2", 3, long), ("f2", 4, long)]
+    vendor = [{"vendor_id": 7, "vendor_code": "7"}]
+    posted = [
+        {"voucher_nbr": i, "vendor_id": 7, "invoice_nbr": x, "invoice_date": "2020-01-04"}
+        for i, x in enumerate(["I1", long, *taken])
+    ]
+    rows = [
+        {"source_file": f, "line_no": n, "record_type": "A", "vendor_code": "7", "invoice_nbr": x, "invoice_date": "1/4/2020"}
+        for f, n, x in given
+    ]
+    headers = table(spark, "voucher_feed", rows)
+    renames = lookups.rename_duplicates(headers, table(spark, "ap_vendor", vendor), table(spark, "posted_voucher", posted))
+    numbered = headers.where("line_no < 4").select("source_file", "line_no")
+    logged = import_job._rename_warnings(headers, renames, numbered).collect()
+    assert sorted((r.source_file, r.line_no, r.rule, r.severity, r.invoice_nbr) for r in logged) == [
+        ("f1", 2, "collision", "warning", "I1"),
+        ("f2", 2, "collision", "warning", "I1"),
+        ("f2", 3, "collision", "warning", long),
+        ("f2", 3, "too_long", "warning", long),
+    ]
