@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.documents import join_per_document, text_digest
-from ledgerkit.llm.lines import line_keys, split_lines
+from ledgerkit.llm.lines import line_keys, lines_outside, position_runs, split_lines
 from ledgerkit.session import stage
 
 MIN_DOCUMENTS = 10
@@ -44,7 +44,8 @@ def shared_line_runs(
     # Documents without an id come last.
     document = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
     first = [F.min(document).alias("first")] if keep_first else []
-    shared = (
+    # Written first: the join with the lines then starts from plain exchanges, in which a very common line can be split.
+    shared = stage(
         ordered.withColumn("occurrence", occurrence)
         .where("occurrence = 1")
         .groupBy("key")
@@ -57,16 +58,7 @@ def shared_line_runs(
         repeats = lines.join(shared, "key", "left_semi")
     dropped = repeats.groupBy("doc_id", "digest")
     positions = dropped.agg(F.sort_array(F.collect_set("at")).alias("dropped"))
-    return positions.select(
-        "doc_id",
-        "digest",
-        F.expr(
-            "zip_with("
-            "filter(dropped, (x, i) -> i = 0 or dropped[i - 1] <> x - 1),"
-            "filter(dropped, (x, i) -> i = size(dropped) - 1 or dropped[i + 1] <> x + 1),"
-            "(a, b) -> struct(a as first, b as last))"
-        ).alias("runs"),
-    )
+    return positions.select("doc_id", "digest", position_runs("dropped").alias("runs"))
 
 
 def without_shared_lines(
@@ -81,14 +73,8 @@ def without_shared_lines(
     rest = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     keyed = docs.select(F.struct(*rest).alias("row"), "doc_id", text_digest(F.col("text")).alias("digest"))
     found = join_per_document(keyed, runs).select("row", "runs", split_lines(F.col("row.text")).alias("lines"))
-    # What stays lies between the runs: one slice before each, one after the last.
-    kept = F.expr(
-        "array_join(flatten(transform(sequence(0, size(runs)), i -> slice(lines,"
-        " if(i = 0, 1, runs[i - 1].last + 2),"
-        " if(i = size(runs), size(lines), runs[i].first) - if(i = 0, 0, runs[i - 1].last + 1)))), '\\n')"
-    )
     counted = F.expr("aggregate(runs, 0L, (n, x) -> n + x.last - x.first + 1)")
-    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(kept)
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(lines_outside("lines", "runs"))
     return found.select(
         *(text.alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in rest),
         F.size("lines").cast("bigint").alias("n_lines"),

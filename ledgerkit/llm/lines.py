@@ -38,3 +38,25 @@ def words_of(text: Column) -> Column:
     """The words of a text, parted by ASCII white space; null has none."""
     parts = F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)), r"[\x20\x09-\x0D]+")
     return F.filter(parts, lambda word: word != "")
+
+
+def position_runs(positions: str) -> Column:
+    """The runs (first, last) of neighbouring numbers in the column ``positions``, an ascending array."""
+    return F.expr(
+        "zip_with("
+        f"filter({positions}, (x, i) -> i = 0 or {positions}[i - 1] <> x - 1),"
+        f"filter({positions}, (x, i) -> i = size({positions}) - 1 or {positions}[i + 1] <> x + 1),"
+        "(a, b) -> struct(a as first, b as last))"
+    )
+
+
+def lines_outside(lines: str, runs: str) -> Column:
+    """The elements of the column ``lines`` that lie in no run (first, last) of ``runs``, joined by line feeds.
+
+    What stays lies between the runs: one slice before each, one after the last.
+    """
+    return F.expr(
+        f"array_join(flatten(transform(sequence(0, size({runs})), i -> slice({lines},"
+        f" if(i = 0, 1, {runs}[i - 1].last + 2),"
+        f" if(i = size({runs}), size({lines}), {runs}[i].first) - if(i = 0, 0, {runs}[i - 1].last + 1)))), '\\n')"
+    )

@@ -159,7 +159,51 @@ def test_quality_measures_and_boilerplate(spark, docs, texts):
     menu = "\n".join(prose(rng, 8) for _ in range(8))
     rows = [(i, f"{menu}\n{prose(rng, 5)}", "h") for i in range(40)] + [(40, prose(rng, 80) + "\n" + menu, "h")]
     judged = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
-    assert [r.doc_id for r in judged.where("kept").collect()] == [40]
+    # The first page keeps its menu, so that no line of the host is lost altogether.
+    assert sorted(r.doc_id for r in judged.where("kept").collect()) == [0, 40]
+
+
+def plain_boilerplate(rows, limit, percent):
+    """Of rows (doc_id, text, host): the ids of which enough words are left, with the texts without boilerplate."""
+    having = collections.defaultdict(dict)
+    for i, text, host in sorted(rows, key=lambda x: (x[0] is None, x[0])):
+        for line in (text or "").split("\n"):
+            having[host, lower(line.strip(" \t\n\x0b\f\r"))].setdefault(text)
+    left = {}
+    for i, text, host in rows:
+        lines, kept = (text or "").split("\n"), []
+        for line in lines:
+            key = lower(line.strip(" \t\n\x0b\f\r"))
+            texts = list(having[host, key])
+            if not key or len(texts) <= limit or texts[0] == text:
+                kept.append(line)
+        words = len(re.findall(SPACES, text or ""))
+        if words >= 50 and 100 * len(re.findall(SPACES, "\n".join(kept))) >= percent * words:
+            left[i] = "\n".join(kept)
+    return left
+
+
+def test_lines_of_any_length_that_a_host_repeats_go(spark):
+    """Made-up pages with long and short notices, near copies, exact copies and odd rows."""
+    rng = random.Random(12)
+    notices = [prose(rng, n) for n in (30, 30, 4, 55)]
+    rows = [(i, f"{notices[0]}\n {notices[1].upper().replace('É', 'é')}\t\n{prose(rng, 3)}", "h") for i in range(60)]
+    for i in range(100, 160):
+        picked = rng.sample(notices, rng.randint(0, 3)) + [prose(rng, rng.randint(0, 60)) for _ in range(3)]
+        rng.shuffle(picked)
+        rows.append((i, "\n".join(picked), rng.choice(["h", "other", None])))
+    rows += [(200 + i, rows[65][1], rows[65][2]) for i in range(9)]
+    rows += [(300, None, "h"), (301, "", "h"), (302, "\n\n", None), (303, notices[3] + "\n" + notices[3], "other")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").withColumn("dropped", F.lit("own"))
+    for limit, percent in ((25, 30), (3, 60)):
+        limits = {"max_repeated_percent": 100, "max_texts_per_line": limit, "min_left_percent": percent}
+        expected = plain_boilerplate(rows, limit, percent)
+        judged = quality_rules.judge_documents(docs, **limits)
+        assert {r.doc_id for r in judged.where("kept").collect()} == set(expected)
+        left = quality_rules.drop_rejected(docs.unionByName(docs.where("doc_id = 0")), **limits)
+        assert left.columns == docs.columns
+        assert {r.doc_id: r.text for r in left.collect()} == expected
+        assert left.where("doc_id = 0").count() == 2
 
 
 def test_tokens_equal_the_reference_encoding_and_decode(docs, texts):
