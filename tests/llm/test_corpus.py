@@ -28,6 +28,7 @@ from ledgerkit.llm import (
     substring_dedup,
     warc,
 )
+from ledgerkit.llm.licence_texts import _GNU_HEADER, _MIT, TEMPLATES
 
 SPACES = r"[^\x20\x09-\x0D]+"
 
@@ -269,10 +270,64 @@ def test_labels_follow_the_labelers_that_agree():
     assert personal_data.estimate_labels({}) == {}
 
 
-def test_licence_notices(spark):
-    rows = [(1, "text\n  released UNDER the MIT license!\nmore text here"), (2, None), (3, "the license of a poet"), (3, "")]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    assert [(r.doc_id, r.line, r.licence, r.percent) for r in licences.find_licences(docs).collect()] == [(1, 1, "MIT", 100.0)]
+def plain_licences(text, templates, percent):
+    """Every window of every template, scored one by one, and those that stay beside each other."""
+    words, windows = re.findall("[a-z0-9]+", (text or "").lower()), []
+    for licence, template in templates:
+        wanted = re.findall("[a-z0-9]+", template.lower())
+        grams = set(zip(wanted, wanted[1:], strict=False))
+        for at in range(len(words) - 1):
+            window = words[at : at + len(wanted)]
+            pairs = list(zip(window, window[1:], strict=False))
+            common = [x for x in pairs if x in grams]
+            size = len(pairs) - len(common) + len(set(common))
+            if pairs[0] in grams and 200 * len(set(common)) >= percent * (len(grams) + size):
+                windows.append((at, -200 * len(set(common)) / (len(grams) + size), -len(window), licence))
+    apart = []
+    for window in sorted(windows):
+        if not apart or window[0] >= apart[-1][0] - apart[-1][2]:
+            apart.append(window)
+        elif window[1:3] < apart[-1][1:3]:
+            apart[-1] = window
+    return [(at, -length, licence, -score) for at, score, length, licence in apart]
+
+
+def test_licences_equal_a_plain_search(spark):
+    """Made-up documents around real licence texts: whole, wrapped, commented, changed, repeated."""
+    rng = random.Random(3)
+    texts = [None, "", "the license of a poet", "All rights\nreserved. " * 40, "text\n  released UNDER the MIT license!\nmore"]
+    for _, template in TEMPLATES:
+        words = template.split()
+        for at in range(len(words)):
+            if rng.random() < 0.04:
+                words[at] = "other"
+        comment = "".join(f" {w}" if rng.random() < 0.8 else f"\n * {w}" for w in words)
+        texts.append(f"{prose(rng, 30)} {comment} {prose(rng, 20)} {template} {template}")
+    texts.append(prose(rng, 30_000) + TEMPLATES[6][1] + prose(rng, 30_000))
+    rows = [(i, x, "own") for i, x in enumerate(texts)] + [(4, texts[4], "own"), (None, texts[4], "own")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, words string")
+    for templates, percent in ((None, 80), (TEMPLATES[:12], 60), ([("none", "word")], 80)):
+        found = licences.find_licences(docs, templates, percent).collect()
+        known = [x for x in templates or TEMPLATES if " " in x[1]]
+        expected = [(i, *x) for i, text, _ in rows for x in plain_licences(text, known, percent)]
+        key = lambda x: (x[0] is None, *map(str, x[:2]))
+        rounded = [(r.doc_id, r.first_word, r.n_words, r.licence, round(r.percent, 6)) for r in found]
+        assert sorted(rounded, key=key) == sorted([(*x[:4], round(x[4], 6)) for x in expected], key=key)
+
+
+@pytest.mark.parametrize(
+    ("text", "licence"),
+    [
+        ("/*\n * Permission is hereby granted, free of charge, to any person" + _MIT.split("to any person", 1)[1], "MIT"),
+        ("The MIT License (MIT)", "MIT"),
+        ("We wrote this in spring. It is released under\nthe MIT License. Have fun with it and tell others.", "MIT"),
+        (_GNU_HEADER.format("General Public License", 3), "GPL-3.0"),
+        ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    ],
+)
+def test_notices_as_projects_word_them(spark, text, licence):
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    assert [r.licence for r in licences.find_licences(docs).collect()] == [licence]
 
 
 def test_repeated_passages_and_their_removal(spark, docs):
