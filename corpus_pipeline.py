@@ -18,8 +18,12 @@ from ledgerkit.session import stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are long enough, not repetitive and not made of their host's boilerplate."""
-    return quality_rules.drop_rejected(docs)
+    """Documents that are long enough, not repetitive and not made of their host's boilerplate.
+
+    Lines that a host repeats in many texts stay in the first of them only; lengths are counted anew.
+    """
+    kept = quality_rules.drop_rejected(docs)
+    return kept.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
