@@ -5,7 +5,9 @@ positions of a piece keeps, in every node, the smallest rank of a neighbouring
 pair below it and the leftmost place where it occurs.  A merge reads the root,
 joins the pair and updates the leaves it touches and their ancestors, so a
 piece of n bytes takes n log n steps even when it is a whole text.  Numpy runs
-the same step for thousands of pieces of like length at once.
+the same step for thousands of pieces of like length at once.  In long pieces
+one step joins all pairs of the smallest rank, which the tree leads to, up to the
+first that brings up a pair of a smaller rank still.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ REMEMBERED = 1 << 19
 
 _NONE = np.iinfo(np.int64).max
 _STATE = 1 << 20
+#: Bytes from which on a piece's pairs of one rank are joined together.
+_LONG = 256
 
 
 class Vocabulary:
@@ -102,29 +106,60 @@ class Vocabulary:
         row = np.flatnonzero(tree[:, 1] != _NONE)
         while len(row):
             rank, at = np.divmod(tree[row, 1], width)
-            gone = after[row, at]
-            beyond = after[row, gone]
-            token[row, at] = rank
-            token[row, gone] = -1
-            after[row, at] = beyond
-            before[row, np.minimum(beyond, width)] = at
-            right = self.rank_of(rank, token[row, np.minimum(beyond, width)])
-            tree[row, width + at] = np.where(right == _NONE, _NONE, right * width + at)
+            of = row
+            if width >= _LONG:
+                of, at, rank = self._places_of_rank(tree, token, before, after, row)
+            gone = after[of, at]
+            beyond = after[of, gone]
+            token[of, at] = rank
+            token[of, gone] = -1
+            after[of, at] = beyond
+            before[of, np.minimum(beyond, width)] = at
+            right = self.rank_of(rank, token[of, np.minimum(beyond, width)])
+            tree[of, width + at] = np.where(right == _NONE, _NONE, right * width + at)
             inner = gone < width
-            tree[row[inner], width + gone[inner]] = _NONE
-            left = before[row, at]
+            tree[of[inner], width + gone[inner]] = _NONE
+            left = before[of, at]
             has = left >= 0
-            pair = self.rank_of(token[row[has], left[has]], rank[has])
-            tree[row[has], width + left[has]] = np.where(pair == _NONE, _NONE, pair * width + left[has])
-            for leaves, of in ((at, row), (gone[inner], row[inner]), (left[has], row[has])):
+            pair = self.rank_of(token[of[has], left[has]], rank[has])
+            tree[of[has], width + left[has]] = np.where(pair == _NONE, _NONE, pair * width + left[has])
+            for leaves, at_row in ((at, of), (gone[inner], of[inner]), (left[has], of[has])):
                 node = (width + leaves) >> 1
                 while len(node) and node[0]:
-                    tree[of, node] = np.minimum(tree[of, 2 * node], tree[of, 2 * node + 1])
+                    tree[at_row, node] = np.minimum(tree[at_row, 2 * node], tree[at_row, 2 * node + 1])
                     node = node >> 1
             row = row[tree[row, 1] != _NONE]
         live = token[:, :-1] >= 0
         return token[:, :-1][live], live.sum(1)
 
+    def _places_of_rank(self, tree, token, before, after, row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, place and rank of the pairs to join now, by row and place."""
+        width = tree.shape[1] // 2
+        of, rank, node = row, tree[row, 1] // width, np.ones(len(row), np.int64)
+        while node[0] < width:
+            of, rank, node = np.repeat(of, 2), np.repeat(rank, 2), np.stack([2 * node, 2 * node + 1], 1).ravel()
+            below = tree[of, node] // width == rank
+            of, rank, node = of[below], rank[below], node[below]
+        at = node - width
+        # Of pairs that share a token with the one before, every second is joined, from the left.
+        number = np.arange(len(at))
+        chained = np.zeros(len(at), bool)
+        chained[1:] = (of[1:] == of[:-1]) & (after[of[:-1], at[:-1]] == at[1:])
+        apart = (number - np.maximum.accumulate(np.where(chained, 0, number))) % 2 == 0
+        of, at, rank = of[apart], at[apart], rank[apart]
+        # What each joined pair meets on both sides at its turn: joined pairs before it, single tokens after it.
+        gone, left = after[of, at], before[of, at]
+        beside = token[of, left]
+        joined = np.zeros(len(at), bool)
+        joined[1:] = (of[1:] == of[:-1]) & (gone[:-1] == left[1:])
+        beside[joined] = rank[joined]
+        smaller = (self.rank_of(rank, token[of, np.minimum(after[of, gone], width)]) < rank) | (
+            (left >= 0) & (self.rank_of(beside, rank) < rank)
+        )
+        earlier = np.cumsum(smaller) - smaller
+        now = earlier == earlier[np.searchsorted(of, of)]
+        return of[now], at[now], rank[now]
+
 
 @lru_cache(maxsize=2)
 def _vocabulary(content: bytes) -> Vocabulary:

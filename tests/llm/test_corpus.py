@@ -221,6 +221,18 @@ def test_tokens_equal_the_reference_encoding_and_decode(docs, texts):
     assert {r.doc_id: r.decoded.decode() for r in decoded} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_long_words_are_encoded_like_short_ones():
+    """Made-up words of hundreds to thousands of letters, many of them repetitive."""
+    content = bpe.read_ranks()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
+    plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(5)
+    words = ["".join(rng.choices("etaoinshré"[: rng.randint(1, 10)], k=rng.randint(130, 3000))) for _ in range(300)]
+    words += ["".join(rng.choices(["the", "ing", "an", "aaa", "x"], k=rng.randint(100, 900))) for _ in range(100)]
+    for word, ids in zip(words, bpe._Encoder(content)(pa.array(words)).to_pylist(), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode_ordinary(word), word
+
+
 def test_pages_come_back_from_archives(spark, tmp_path):
     html = ["<p>é</p>", "same", "same", None, "", "same", "<p>é</p>\r\n\r\n"]
     rows = [(9 - i, f"http://h/{i}\n", x) for i, x in enumerate(html)] + [(None, None, "same")]
