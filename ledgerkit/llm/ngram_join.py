@@ -11,10 +11,11 @@ whole group is equal: two sets that differ in d n-grams agree in all but d
 groups, so with more groups than the similarity allows differences, every pair
 that must be linked meets at least once.  In each meeting place all documents
 are first compared with one of them, which joins groups of copies at a cost in
-proportion to their size.  Of the documents that are still apart, those with too
-many n-grams of their own cannot be linked and drop out, so that a large group of
-near copies is not compared in all pairs.  The others go through the tree, in
-blocks of bounded size.
+proportion to their size.  Documents that are still apart meet again in their
+rarest n-grams: two sets that share enough have one in common among the few that
+either could do without.  Those with too many n-grams of their own thus meet
+nobody, so that a large group of near copies is not compared in all pairs.  Each
+new meeting place is searched with the tree, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -247,22 +248,34 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _able_to_link(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The nodes (node, component) that may still be linked with one of another component.
+def _rarest(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Meeting places (place, node, component) for nodes (node, component) that may still be linked with another component.
 
-    Such a partner has at least ``percent`` of the node's n-grams, so that many
-    must occur in another component.  Near copies that differ too much each have
-    more n-grams of their own than that; they would otherwise be compared in all
-    pairs.
+    Linked sets share at least ``percent`` of either's n-grams.  With all n-grams
+    in one order, the first one they share is therefore among the first
+    ``n - percent * n / 100 + 1`` of both.  The order begins with n-grams that only
+    one component has, which need no place, and goes on from rare to frequent ones.
     """
-    sets = sets.withColumnRenamed("doc_id", "node")
-    grams = sets.join(nodes, "node").select("node", "component", F.explode("grams").alias("gram"))
+    grams = (
+        sets.withColumnRenamed("doc_id", "node")
+        .join(nodes, "node")
+        # Documents that share an id have a set each.
+        .select("node", "component", F.size("grams").alias("n"), F.xxhash64("grams").alias("set"), F.explode("grams").alias("place"))
+    )
     common = stage(
-        grams.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
+        grams.groupBy("place")
+        .agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low <> high")
+        .select("place", "times")
+    )
+    shared = (
+        grams.join(common, "place")
+        .groupBy("node", "component", "set", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("times", "place"))).alias("shared"))
     )
-    shared = grams.select("node", "gram").join(common, "gram", "left_semi").groupBy("node").agg(F.count_distinct("gram").alias("shared"))
-    least = sets.groupBy("node").agg(F.min(F.size("grams")).alias("n"))
-    return stage(shared.join(least, "node").where(100 * F.col("shared") >= percent * F.col("n")).select("node"))
+    spared = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    taken = F.greatest(F.lit(0), spared - F.col("n") + F.size("shared")).cast("int")
+    return shared.select(F.explode(F.slice("shared", F.lit(1), taken)["place"]).alias("place"), "node", "component").distinct()
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -322,17 +335,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     labelled = stage(met.drop("hub").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
 
     def still_open(members: DataFrame) -> DataFrame:
-        """Places where documents of several components meet, other than the one pair of two that has been compared."""
+        """Places where documents of several components meet, and the blocks to search each in."""
         found = members.groupBy("place").agg(
             F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
         )
-        return found.where("n > 2 and low <> high").select("place", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
+        return found.where("low <> high").select("place", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
 
-    apart = labelled.join(still_open(labelled), "place", "left_semi")
+    # Where only two meet, they have been compared.
+    apart = labelled.join(still_open(labelled).where("n > 2"), "place", "left_semi")
     nodes_apart = stage(apart.select("node", "component").distinct())
-    able = _able_to_link(nodes_apart, sets_of(nodes_apart.select(F.col("node").alias("doc_id"))), percent)
-    apart = stage(apart.join(able, "node", "left_semi"))
-    members = apart.join(still_open(apart), "place").withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
+    rare = stage(_rarest(nodes_apart, sets_of(nodes_apart.select(F.col("node").alias("doc_id"))), percent))
+    members = rare.join(still_open(rare), "place").withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
     blocks = members.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).select(
         "place", "node", "component", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")
     )
