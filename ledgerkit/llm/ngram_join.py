@@ -321,13 +321,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return stage(needed.mapInArrow(_sets(size), "doc_id bigint, grams array<bigint>"))
 
     counts = stage(own.select("doc_id", "counts").join(ends(first), "doc_id", "left_semi").distinct())
-    near = stage(
-        first.join(counts.select(F.col("doc_id").alias("a"), F.col("counts").alias("counts_a")), "a")
-        .join(counts.select(F.col("doc_id").alias("b"), F.col("counts").alias("counts_b")), "b")
-        .select("a", "b", "counts_a", "counts_b")
-        .mapInArrow(_can_reach(percent), "a bigint, b bigint")
-        .distinct()
-    )
+
+    def reachable(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(counts.select(F.col("doc_id").alias("a"), F.col("counts").alias("counts_a")), "a")
+            .join(counts.select(F.col("doc_id").alias("b"), F.col("counts").alias("counts_b")), "b")
+            .select("a", "b", "counts_a", "counts_b")
+            .mapInArrow(_can_reach(percent), "a bigint, b bigint")
+            .distinct()
+        )
+
+    near = stage(reachable(first))
     # Documents that share an id are one node, whatever their texts.
     links = stage(_similar(near, sets_of(ends(near)), percent))
     joined = stage(connected_components(links))
@@ -345,7 +349,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     apart = labelled.join(still_open(labelled).where("n > 2"), "place", "left_semi")
     nodes_apart = stage(apart.select("node", "component").distinct())
     rare = stage(_rarest(nodes_apart, sets_of(nodes_apart.select(F.col("node").alias("doc_id"))), percent))
-    members = rare.join(still_open(rare), "place").withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
+    crowded = rare.join(still_open(rare), "place")
+    # A place that fits into one leaf needs no tree.
+    few = crowded.where(F.col("n") <= FANOUT).select("place", "node", "component")
+    other = few.select("place", F.col("node").alias("b"), F.col("component").alias("component_b"))
+    pairs = few.withColumnRenamed("node", "a").join(other, "place").where("a > b and component <> component_b")
+    members = crowded.where(F.col("n") > FANOUT).withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
     blocks = members.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).select(
         "place", "node", "component", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")
     )
@@ -355,6 +364,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         .applyInPandas(_search(percent), "a bigint, b bigint")
         .distinct()
     )
+    rest = rest.unionByName(reachable(pairs.select("a", "b").distinct())).distinct()
     rest = stage(rest.join(near, ["a", "b"], "left_anti"))
     more = stage(_similar(rest, sets_of(ends(rest)), percent))
     if not more.isEmpty():
