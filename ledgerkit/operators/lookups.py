@@ -269,6 +269,35 @@ def posted_history_duplicates(posted_voucher: DataFrame) -> DataFrame:
     )
 
 
+def renamed_invoices_paid(posted_voucher: DataFrame) -> DataFrame:
+    """Posted vouchers that repeat an earlier one under a renamed number, such as ``X_2`` for ``X``.
+
+    The earlier voucher has the same vendor and invoice date and a lower number;
+    the part before the suffix equals its first 18 characters, letter case and
+    trailing blanks aside.  ``originals`` lists all such vouchers, ascending;
+    ``same_amount`` tells whether one of them has the copy's amount.
+    """
+    pattern = r"(?s)^(.*)_[1-9][0-9]*\z"
+    number = F.rtrim("invoice_nbr")
+    copies = posted_voucher.where(number.rlike(pattern)).withColumn("__stem", ci_key(F.regexp_extract(number, pattern, 1)))
+    originals = posted_voucher.select(
+        "vendor_id",
+        "invoice_date",
+        ci_key(F.substring("invoice_nbr", 1, 18)).alias("__stem"),
+        F.col("voucher_nbr").alias("__original"),
+        F.col("invoice_amount").alias("__amount"),
+    )
+    return (
+        copies.join(originals, ["vendor_id", "invoice_date", "__stem"])
+        .where("__original < voucher_nbr")
+        .groupBy(*posted_voucher.columns)
+        .agg(
+            F.sort_array(F.collect_list("__original")).alias("originals"),
+            F.bool_or(F.col("__amount") == F.col("invoice_amount")).alias("same_amount"),
+        )
+    )
+
+
 # --- trust vouchers -------------------------------------------------------------------
 
 

@@ -57,6 +57,41 @@ def exclude_bills(billed_time: DataFrame, bill_flags: DataFrame, bill_marks: Dat
     return billed_time.join(dropped, "bill_nbr", "left_anti").select(*billed_time.columns)
 
 
+def unpost_bills(
+    billed_time: DataFrame,
+    unbilled_time: DataFrame,
+    time_link: DataFrame,
+    time_entry: DataFrame,
+    matter: DataFrame,
+    source: str = DEFAULT_SOURCE,
+    bill_flags: DataFrame | None = None,
+    bill_marks: DataFrame | None = None,
+    agreements: Sequence[str] = DEFAULT_AGREEMENTS,
+) -> DataFrame:
+    """Both ledgers as they stand once every bill with in-scope time is taken back.
+
+    All rows of such a bill become unbilled, whatever their own matter or entry;
+    bills flagged ``N`` and marked are spared.  ``ledger`` is ``U`` or ``B``, and
+    ``unposted_from`` the bill a row was taken from.  No row is lost or merged.
+    """
+    billed = billed_time
+    if bill_flags is not None and bill_marks is not None:
+        billed = exclude_bills(billed_time, bill_flags, bill_marks)
+    links = in_scope_links(time_link, time_entry, matter, source, agreements).select("detail_id")
+    bills = billed.join(links, "detail_id", "left_semi").select(F.col("bill_nbr").alias("unposted_from")).distinct()
+    taken = F.col("unposted_from").isNotNull()
+    rest = [c for c in unbilled_time.columns if c != "detail_id"]
+    from_billed = billed_time.join(bills, F.col("bill_nbr") == F.col("unposted_from"), "left").select(
+        F.when(taken, "U").otherwise("B").alias("ledger"),
+        "detail_id",
+        "unposted_from",
+        *rest,
+        *(F.when(~taken, F.col(c)).alias(c) for c in ("bill_nbr", "bill_date")),
+    )
+    stored = unbilled_time.select(F.lit("U").alias("ledger"), "detail_id", *rest)
+    return from_billed.unionByName(stored, allowMissingColumns=True)
+
+
 def _matter_codes(matter: DataFrame, client: DataFrame) -> DataFrame:
     return matter.select("matter_id", "client_id", "matter_code", "agreement").join(
         client.select("client_id", "client_code"), "client_id"

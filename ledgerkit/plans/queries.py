@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.functions.text import extract_fields, listing_narrative
-from ledgerkit.operators import build, feed as feedops, lookups, repair, reports, scope, settings, trust, verdicts
+from ledgerkit.operators import build, feed as feedops, filing, lookups, repair, reports, scope, settings, trust, verdicts
 from ledgerkit.operators.verdicts import MasterData
 from ledgerkit.plans.import_job import RECORDS, import_files, last_voucher_number, run_import
 from ledgerkit.plans import repair_job
@@ -27,6 +27,7 @@ from ledgerkit.sources.tables import Tables
 SOURCE = scope.DEFAULT_SOURCE
 AS_OF = dt.date(2022, 8, 31)
 ACTOR = "ledgerkit repair"
+PERIOD = "2024-12"
 
 
 def _t(spark: SparkSession, sf_dir: str) -> Tables:
@@ -130,6 +131,11 @@ def adjust_fee_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repair_job.adjust_fee_summaries(spark, sf_dir, new_run_dir(spark, "warehouse"), source=SOURCE, actor=ACTOR)
 
 
+def unpost_affected_bills(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both ledgers after bills with in-scope time are taken back; they are published as a new version."""
+    return repair_job.unpost_affected_bills(spark, sf_dir, new_run_dir(spark, "warehouse"), source=SOURCE)
+
+
 def repair_audit_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     changes = _repair_result(_t(spark, sf_dir)).change_counts()
     run_ts = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
@@ -307,6 +313,11 @@ def posted_history_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lookups.posted_history_duplicates(_t(spark, sf_dir).posted_voucher)
 
 
+def renamed_invoices_paid(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Posted vouchers that paid an invoice again under a renamed number."""
+    return lookups.renamed_invoices_paid(_t(spark, sf_dir).posted_voucher)
+
+
 def read_voucher_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of all delivered invoice files."""
     return feed_text.feed_of_texts(_t(spark, sf_dir).voucher_csv)
@@ -452,6 +463,16 @@ def voucher_batch_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return build.batch_headers(_numbered(spark, t), run_ts)
 
 
+def file_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nodes that filing the imported batches adds to a new document tree, which is written with them."""
+    tree_path = new_run_dir(spark, "document_tree")
+    filing.new_tree(spark).write.parquet(tree_path)
+    tree = spark.read.parquet(tree_path)
+    added = stage(filing.file_batches(stage(voucher_batch_headers(spark, sf_dir)), tree, PERIOD))
+    added.write.mode("append").parquet(tree_path)
+    return added
+
+
 def attach_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The firm's settings in force."""
     return settings.attach_settings(_t(spark, sf_dir).firm_setting)

@@ -5,7 +5,7 @@ finds the files that hold a row to change, reading only the few columns that
 tell; then it rewrites those files into one new version folder of the warehouse.
 The version's manifest lists, per table, the new files and the untouched old
 ones.  With one audit-log row per table, everything is published at once.
-Billed time is never written.
+Only taking back bills writes billed time.
 
 Tables that an earlier run published are read from there, so a run after a
 completed one changes nothing and writes no table file, and a run stopped before
@@ -41,6 +41,7 @@ from ledgerkit.operators.repair import (
     reflag_by_detail,
     summary_adjustments,
 )
+from ledgerkit.operators.reports import unpost_bills
 from ledgerkit.operators.scope import DEFAULT_AGREEMENTS, DEFAULT_SOURCE
 from ledgerkit.schemas import SCHEMAS
 from ledgerkit.session import stage
@@ -90,12 +91,20 @@ def current_files(spark: SparkSession, location: str, warehouse: str) -> dict[st
     return {name: _Files(spark, name, list(map(_path, stored(name).inputFiles()))) for name in REWRITTEN}
 
 
+def current_billed_time(spark: SparkSession, location: str, warehouse: str) -> DataFrame:
+    """Billed time as the newest published version has it, else as the firm stored it."""
+    files = (published_tables(spark, warehouse) or {}).get("billed_time")
+    return spark.read.schema(SCHEMAS["billed_time"]).parquet(*files) if files else Tables(spark, location).billed_time
+
+
 class _NewVersion:
     """A version of the tables in which only files with changes are new."""
 
     def __init__(self, spark: SparkSession, location: str, warehouse: str):
         self.spark, self.warehouse = spark, warehouse
         self.files = current_files(spark, location, warehouse)
+        self.billed_files = (published_tables(spark, warehouse) or {}).get("billed_time")
+        self.billed_time = current_billed_time(spark, location, warehouse)
         self.version = next_version_id(spark, warehouse)
         self.changed = dict.fromkeys(self.files, 0)
 
@@ -119,6 +128,8 @@ class _NewVersion:
         log = version_path(self.warehouse, self.version, AUDIT_LOG)
         audit_rows(summary, actor, run_ts).write.mode("errorifexists").parquet(log)
         tables = {name: table.paths for name, table in self.files.items()}
+        if self.billed_files:
+            tables["billed_time"] = self.billed_files
         publish_version(self.spark, self.warehouse, self.version, tables | {AUDIT_LOG: log})
         return summary
 
@@ -164,7 +175,7 @@ def run_repair(
         new.rewrite(name, wrong, lambda rows, hit=hit: reflag_by_detail(rows, hit, with_change=True))
 
     # The summaries are refreshed from the repaired unbilled time.
-    ledgers = files["unbilled_time"].read(), base.billed_time, base.matter
+    ledgers = files["unbilled_time"].read(), new.billed_time, base.matter
     period = stage(period_fee_totals(*ledgers, min_year, agreements))
     to_date = stage(itd_fee_totals(*ledgers, agreements))
     for name, merge, totals in (
@@ -176,6 +187,35 @@ def run_repair(
     return new.publish(actor, run_ts or _now())
 
 
+def unpost_affected_bills(
+    spark: SparkSession,
+    location: str,
+    warehouse: str,
+    source: str = DEFAULT_SOURCE,
+    bill_flags: DataFrame | None = None,
+    bill_marks: DataFrame | None = None,
+    agreements: Sequence[str] = DEFAULT_AGREEMENTS,
+) -> DataFrame:
+    """Take back the bills that hold in-scope time, so that a repair reaches it; returns both ledgers' rows.
+
+    Both ledgers are published together, next to the other tables of the newest
+    version.  A second run finds no bill to take back.
+    """
+    base, files = Tables(spark, location), current_files(spark, location, warehouse)
+    billed = current_billed_time(spark, location, warehouse)
+    entries, unbilled = files["time_entry"].read(), files["unbilled_time"].read()
+    ledgers = stage(
+        unpost_bills(billed, unbilled, base.time_link, entries, base.matter, source, bill_flags, bill_marks, agreements)
+    )
+    version = next_version_id(spark, warehouse)
+    tables = dict(published_tables(spark, warehouse) or {})
+    for name, ledger in (("unbilled_time", "U"), ("billed_time", "B")):
+        tables[name] = version_path(warehouse, version, name)
+        ledgers.where(F.col("ledger") == ledger).select(*SCHEMAS[name].names).write.parquet(tables[name])
+    publish_version(spark, warehouse, version, tables)
+    return ledgers
+
+
 def adjust_fee_summaries(
     spark: SparkSession,
     location: str,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.keys import code_key, display_code
 from ledgerkit.operators import repair, reports, scope
-from ledgerkit.plans.repair_job import REWRITTEN, adjust_fee_summaries, run_repair
+from ledgerkit.plans.repair_job import REWRITTEN, adjust_fee_summaries, run_repair, unpost_affected_bills
 from ledgerkit.sources.sinks import published_rows, published_tables
 from ledgerkit.sources.tables import Tables, table_path
 from tests.builders import table
@@ -229,3 +229,20 @@ def test_repair_keeps_rows_and_amounts(spark, sf_small, name):
     base = t[name].dropDuplicates() if name == "time_entry" else t[name]
     assert out.count() == base.count()
     assert out.agg(F.sum("amount")).first()[0] == base.agg(F.sum("amount")).first()[0]
+
+
+def test_time_of_bills_taken_back_is_repaired(spark, tmp_path):
+    location, warehouse = str(tmp_path / "firm"), str(tmp_path / "warehouse")
+    for name, df in _ledger_case(spark).items():
+        df.write.parquet(table_path(location, name))
+    rows = {r.detail_id: (r.ledger, r.unposted_from, r.bill_nbr) for r in unpost_affected_bills(spark, location, warehouse).collect()}
+    assert rows == {101: ("U", None, None), 102: ("U", None, None), 103: ("U", 9, None)}
+    run_repair(spark, location, warehouse)
+    published = published_tables(spark, warehouse)
+    assert spark.read.parquet(*published["billed_time"]).count() == 0
+    flags = {r.detail_id: r.billable_flag for r in spark.read.parquet(*published["unbilled_time"]).collect()}
+    assert flags == {101: "N", 102: "Y", 103: "N"}
+    # Moved time counts once in the refreshed summaries.
+    assert _measures(spark.read.parquet(*published["fee_itd_summary"])) == (Decimal("1.00"), Decimal("5.00"), Decimal("500.0000"))
+    again = unpost_affected_bills(spark, location, warehouse)
+    assert again.where("unposted_from is not null").isEmpty() and again.count() == 3
