@@ -6,16 +6,19 @@ and over a box of points the same sum of the upper corners bounds all of them.
 An R-tree over the points finds the pairs that can reach the similarity; their
 whole sets decide.
 
-To spread the search over a cluster, documents meet only where the content of a
-whole group is equal: two sets that differ in d n-grams agree in all but d
-groups, so with more groups than the similarity allows differences, every pair
-that must be linked meets at least once.  In each meeting place all documents
-are first compared with one of them, which joins groups of copies at a cost in
-proportion to their size.  Documents that are still apart meet again in their
-rarest n-grams: two sets that share enough have one in common among the few that
-either could do without.  Those with too many n-grams of their own thus meet
-nobody, so that a large group of near copies is not compared in all pairs.  Each
-new meeting place is searched with the tree, in blocks of bounded size.
+To spread the search over a cluster, documents meet only in n-grams that both
+could do without: two sets that share enough n-grams have one in common among the
+few first of both, whatever the order.  N-grams that a sample shows to be frequent
+come last.  Sizes are parted into classes, so that only documents of like size meet.  In each meeting place all
+documents are first compared with one of them, which joins groups of copies at a
+cost in proportion to their size.  Documents of a place that are still apart are
+searched with the tree.  Those of a crowded place meet again in their rarest
+n-grams first.  Documents with too many n-grams of their own thus meet nobody, so
+that a large group of near copies is not compared in all pairs.  Crowded places that
+remain are searched in blocks of bounded size.
+
+Before whole sets are compared, a bit map of each document, much smaller than its
+set, rules out most pairs: an n-gram whose bit the other one lacks is not shared.
 """
 
 from __future__ import annotations
@@ -39,8 +42,10 @@ AXES = 64
 BLOCK = 256
 #: Documents per leaf and leaves per node of the tree.
 FANOUT = 16
+#: Documents looked at, and n-grams taken, to tell which n-grams are frequent.  They only set an order.
+SAMPLE, FREQUENT = 10_000, 1 << 17
 
-_GROWTH = 1.4
+_GROWTH = 2
 
 
 def gram_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +71,7 @@ def gram_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Sizes:
-    """Classes of set sizes and the number of groups for each, for a similarity of at least ``percent``."""
+    """Classes of set sizes for a similarity of at least ``percent``."""
 
     def __init__(self, percent: int):
         self.least = Fraction(percent, 100)
@@ -75,44 +80,36 @@ class _Sizes:
             # The smallest partner of the next class's smallest set must not lie below this class.
             reached = int((self.edges[-1] - 1) / self.least) + 1
             self.edges.append(max(self.edges[-1] + 1, int(self.edges[-1] * _GROWTH), reached))
-        # A smaller set of n n-grams and a larger one differ in at most n * (1 - s) / s.
-        most = np.array([int((edge - 1) * (1 - self.least) / self.least) for edge in self.edges[1:]])
-        # So many groups may be empty: four deviations more than the smallest sets of the class are likely to leave.
-        self.spare = np.minimum(most, 2)
-        for _ in range(16):
-            groups = most + 1 + self.spare
-            empty = groups * np.exp(-np.array(self.edges[:-1]) / groups)
-            self.spare = np.minimum(np.where(most > 0, most + 2, 0), (2 + empty + 4 * np.sqrt(empty)).astype(np.int64))
-        self.groups = most + 1 + self.spare
+
+    def shared(self, n: np.ndarray) -> np.ndarray:
+        """How many n-grams a set has in common with any partner, at least; this is also the smallest partner's size."""
+        return -(-n * self.least.numerator // self.least.denominator)
 
     def classes(self, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each set's class, and whether it also meets smaller partners of the class below."""
         own = np.searchsorted(self.edges, n, "right") - 1
-        smallest = -(-n * self.least.numerator // self.least.denominator)
-        return own, (own > 0) & (smallest < np.array(self.edges)[own])
+        return own, (own > 0) & (self.shared(n) < np.array(self.edges)[own])
+
+
+def _bit_maps(hashes: np.ndarray, row: np.ndarray, n: np.ndarray) -> list[bytes]:
+    """A bit map of each set, with two to four bits for each n-gram; sizes are powers of two."""
+    bits = np.int64(64) << np.ceil(np.log2(np.maximum(n / 32, 1))).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(bits)])
+    filled = np.zeros(first[-1], bool)
+    filled[first[row] + (mix(hashes) >> np.uint64(11)).astype(np.int64) % bits[row]] = True
+    packed = np.packbits(filled, bitorder="little").tobytes()
+    return [packed[a:b] for a, b in zip(first[:-1] // 8, first[1:] // 8, strict=True)]
 
 
 def _places(hashes: np.ndarray, first: np.ndarray, n: np.ndarray, level: np.ndarray, sizes: _Sizes):
-    """The content hash of each group of each set, in the classes ``level``; -1 leaves a set out."""
-    groups = np.where(level >= 0, sizes.groups[level], 0)
-    base = np.concatenate([[0], np.cumsum(groups)])
-    row = np.repeat(np.arange(len(n)), np.where(level >= 0, n, 0))
-    taken = hashes[np.repeat(level >= 0, n)]
-    slot = base[row] + (mix(taken) >> np.uint64(11)).astype(np.int64) % np.maximum(groups, 1)[row]
-    content = np.zeros(base[-1], np.uint64)
-    np.add.at(content, slot, mix(taken ^ np.uint64(0x5851F42D4C957F2D)))
-    filled = np.bincount(slot, minlength=base[-1]) > 0
-    owner = np.repeat(np.arange(len(n)), groups)
-    number = np.arange(base[-1]) - base[owner]
-    empty = np.bincount(owner[~filled], minlength=len(n))
-    # Two sets with few empty groups also agree in one that isn't; only sets with many need to meet in empty ones.
-    use = filled | (empty > sizes.spare[level])[owner]
-    place = mix(content + mix((level[owner] * (1 << 40) + number).astype(np.uint64)))
-    return owner[use], place[use]
-
-
-def _points(size: int, percent: int):
-    """Batches of (doc_id, text) to (doc_id, n_grams, set_id, places, counts)."""
+    """The first n-grams of each set, one more than it could do without, in the classes ``level``; -1 leaves a set out."""
+    taken = np.where(level >= 0, n - sizes.shared(n) + 1, 0)
+    owner = np.repeat(np.arange(len(n)), taken)
+    return owner, mix(hashes[ranges(first[:-1], taken)] + mix(level[owner].astype(np.uint64)))
+
+
+def _points(size: int, percent: int, frequent: np.ndarray):
+    """Batches of (doc_id, text) to (doc_id, n_grams, set_id, places, counts, bits)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = _Sizes(percent)
@@ -122,9 +119,10 @@ def _points(size: int, percent: int):
                 n = np.diff(first)
                 row = np.repeat(np.arange(len(n)), n)
                 own, lower = sizes.classes(np.maximum(n, 1))
+                ordered = hashes[np.lexsort((hashes, np.isin(hashes, frequent), row))]
                 found = [
-                    _places(hashes, first, n, np.where(n > 0, own, -1), sizes),
-                    _places(hashes, first, n, np.where((n > 0) & lower, own - 1, -1), sizes),
+                    _places(ordered, first, n, np.where(n > 0, own, -1), sizes),
+                    _places(ordered, first, n, np.where((n > 0) & lower, own - 1, -1), sizes),
                 ]
                 owner, place = (np.concatenate(x) for x in zip(*found, strict=True))
                 order = np.argsort(owner, kind="stable")
@@ -140,8 +138,9 @@ def _points(size: int, percent: int):
                         pa.array(mix(whole + n.astype(np.uint64)).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(place[order].view(np.int64))),
                         pa.array([x.tobytes() for x in counts.astype(np.uint32)], pa.binary()),
+                        pa.array(_bit_maps(hashes, row, n), pa.binary()),
                     ],
-                    names=["doc_id", "n_grams", "set_id", "places", "counts"],
+                    names=["doc_id", "n_grams", "set_id", "places", "counts", "bits"],
                 )
 
     return run
@@ -202,17 +201,30 @@ def tree_pairs(left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.nd
             i, j = np.repeat(i, counts), ranges(j * FANOUT, counts)
 
 
+def can_reach(n_a: np.ndarray, n_b: np.ndarray, bits_a: list[bytes], bits_b: list[bytes], percent: int) -> np.ndarray:
+    """Whether sets of these sizes and bit maps can be similar enough."""
+    keep = 100 * np.minimum(n_a, n_b) >= percent * np.maximum(n_a, n_b)
+    lengths = np.array([[len(a), len(b)] for a, b in zip(bits_a, bits_b, strict=True)]).reshape(-1, 2)
+    for pair in np.unique(lengths[keep], axis=0):
+        at = np.flatnonzero(keep & (lengths == pair).all(1))
+        maps = []
+        for bits, length in zip((bits_a, bits_b), pair, strict=True):
+            whole = np.frombuffer(b"".join(bits[k] for k in at), np.uint64)
+            # The bits of a smaller map are those of the larger one folded.
+            maps.append(np.bitwise_or.reduce(whole.reshape(len(at), length // pair.min(), -1), axis=1))
+        a, b = maps
+        shared = np.minimum(n_a[at] - np.bitwise_count(a & ~b).sum(1, np.int64), n_b[at] - np.bitwise_count(b & ~a).sum(1, np.int64))
+        keep[at] = (100 + percent) * shared >= percent * (n_a[at] + n_b[at])
+    return keep
+
+
 def _can_reach(percent: int):
-    """Batches of (a, b, counts_a, counts_b) to the pairs whose counts allow the similarity."""
+    """Batches of (a, b, n_a, n_b, bits_a, bits_b) to the pairs that can be similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = (
-                np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(-1, AXES).astype(np.int64)
-                for k in (2, 3)
-            )
-            shared = np.minimum(one, two).sum(1)
-            keep = (100 + percent) * shared >= percent * (one.sum(1) + two.sum(1))
+            sizes = (batch.column(k).to_numpy() for k in (2, 3))
+            keep = can_reach(*sizes, batch.column(4).to_pylist(), batch.column(5).to_pylist(), percent)
             yield batch.select([0, 1]).filter(pa.array(keep))
 
     return run
@@ -278,6 +290,15 @@ def _rarest(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.select(F.explode(F.slice("shared", F.lit(1), taken)["place"]).alias("place"), "node", "component").distinct()
 
 
+def _frequent(texts: DataFrame, size: int) -> np.ndarray:
+    """N-grams that several documents of a bounded sample have, at most ``FREQUENT`` of them."""
+    step = -(-texts.count() // SAMPLE)
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(step, 1))) == 0)
+    grams = sample.mapInArrow(_sets(size), "doc_id bigint, grams array<bigint>").select(F.explode("grams").alias("gram"))
+    counted = grams.groupBy("gram").count().where("count > 2").orderBy(F.desc("count"), "gram").limit(FREQUENT)
+    return counted.select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64)
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that share at least ``percent`` of their distinct runs of ``size`` words.
 
@@ -294,8 +315,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     points = stage(
         texts.mapInArrow(
-            _points(size, percent),
-            "doc_id bigint, n_grams bigint, set_id bigint, places array<bigint>, counts binary",
+            _points(size, percent, _frequent(texts, size)),
+            "doc_id bigint, n_grams bigint, set_id bigint, places array<bigint>, counts binary, bits binary",
         )
     )
     known = points.where("doc_id is not null and n_grams > 0")
@@ -308,9 +329,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     # Dealt out once, for the counting as well as for the join with its result.
     meetings = own.select(F.col("doc_id").alias("node"), F.explode(F.array_distinct("places")).alias("place")).repartition("place")
 
-    hubs = meetings.groupBy("place").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    hubs = meetings.groupBy("place").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     # Most places have one document; only the others are needed from here on.
-    met = stage(meetings.join(hubs, "place").select("place", "node", F.col("b").alias("hub")))
+    met = stage(meetings.join(hubs, "place"))
     first = stage(met.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
 
     def ends(pairs: DataFrame) -> DataFrame:
@@ -320,23 +341,25 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         needed = texts.join(ids, "doc_id", "left_semi")
         return stage(needed.mapInArrow(_sets(size), "doc_id bigint, grams array<bigint>"))
 
-    counts = stage(own.select("doc_id", "counts").join(ends(first), "doc_id", "left_semi").distinct())
+    counts = stage(own.select("doc_id", "n_grams", "counts", "bits").join(ends(first), "doc_id", "left_semi").distinct())
 
     def reachable(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.join(counts.select(F.col("doc_id").alias("a"), F.col("counts").alias("counts_a")), "a")
-            .join(counts.select(F.col("doc_id").alias("b"), F.col("counts").alias("counts_b")), "b")
-            .select("a", "b", "counts_a", "counts_b")
-            .mapInArrow(_can_reach(percent), "a bigint, b bigint")
-            .distinct()
-        )
+        for end in ("a", "b"):
+            pairs = pairs.join(
+                counts.select(F.col("doc_id").alias(end), F.col("n_grams").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}")), end
+            )
+        pairs = pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+        return pairs.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(_can_reach(percent), "a bigint, b bigint").distinct()
 
     near = stage(reachable(first))
     # Documents that share an id are one node, whatever their texts.
     links = stage(_similar(near, sets_of(ends(near)), percent))
     joined = stage(connected_components(links))
 
-    labelled = stage(met.drop("hub").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    # Where only two meet, they have been compared.
+    labelled = stage(
+        met.where("n > 2").select("place", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    )
 
     def still_open(members: DataFrame) -> DataFrame:
         """Places where documents of several components meet, and the blocks to search each in."""
@@ -345,26 +368,32 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         )
         return found.where("low <> high").select("place", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
 
-    # Where only two meet, they have been compared.
-    apart = labelled.join(still_open(labelled).where("n > 2"), "place", "left_semi")
-    nodes_apart = stage(apart.select("node", "component").distinct())
+    def in_pairs(members: DataFrame) -> DataFrame:
+        """The pairs (a, b) of documents of different components that share a place."""
+        other = members.select("place", F.col("node").alias("b"), F.col("component").alias("component_b"))
+        pairs = members.withColumnRenamed("node", "a").join(other, "place").where("a > b and component <> component_b")
+        return pairs.select("a", "b").distinct()
+
+    apart = stage(labelled.join(still_open(labelled), "place"))
+    nodes_apart = stage(apart.where(F.col("n") > BLOCK).select("node", "component").distinct())
     rare = stage(_rarest(nodes_apart, sets_of(nodes_apart.select(F.col("node").alias("doc_id"))), percent))
-    crowded = rare.join(still_open(rare), "place")
+    # Named anew, so that no place of the second meeting is taken for one of the first.
+    crowded = rare.join(still_open(rare), "place").withColumn("place", F.xxhash64("place"))
+    open_places = apart.where(F.col("n") <= BLOCK).unionByName(crowded)
     # A place that fits into one leaf needs no tree.
-    few = crowded.where(F.col("n") <= FANOUT).select("place", "node", "component")
+    few = open_places.where(F.col("n") <= FANOUT).select("place", "node", "component")
     other = few.select("place", F.col("node").alias("b"), F.col("component").alias("component_b"))
     pairs = few.withColumnRenamed("node", "a").join(other, "place").where("a > b and component <> component_b")
-    members = crowded.where(F.col("n") > FANOUT).withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
+    members = open_places.where(F.col("n") > FANOUT).withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
     blocks = members.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).select(
         "place", "node", "component", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")
     )
     rest = (
-        blocks.join(counts.withColumnRenamed("doc_id", "node"), "node")
+        blocks.join(counts.select(F.col("doc_id").alias("node"), "counts"), "node")
         .groupBy("place", "one", "two")
         .applyInPandas(_search(percent), "a bigint, b bigint")
-        .distinct()
     )
-    rest = rest.unionByName(reachable(pairs.select("a", "b").distinct())).distinct()
+    rest = reachable(rest.unionByName(pairs.select("a", "b")).distinct())
     rest = stage(rest.join(near, ["a", "b"], "left_anti"))
     more = stage(_similar(rest, sets_of(ends(rest)), percent))
     if not more.isEmpty():

@@ -434,3 +434,29 @@ def test_near_copies_that_differ_too_much_are_not_compared_in_all_pairs(spark, m
     expected = {i: i for i in range(300)} | {300: 5, 301: 9, 302: 9}
     assert groups == expected
     assert sum(compared) < 2 * len(texts)
+
+
+def test_long_texts_with_one_passage_in_common_are_not_compared_in_whole(spark, monkeypatch):
+    passage = " ".join(f"w{i}" for i in range(1000))
+    texts = [passage + "".join(f" own{k}_{i}" for i in range(4000)) for k in range(4)]
+    texts.append(texts[3].replace("own3_7 ", "changed "))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    compared = []
+    similar = ngram_join._similar
+    monkeypatch.setattr(ngram_join, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    groups = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs, 5, 80).collect()}
+    assert groups == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
+    assert sum(compared) == 1
+
+
+def test_bit_maps_rule_out_no_similar_pair():
+    rng = np.random.default_rng(2)
+    sizes, shared = rng.integers(1, 400, (2, 300))
+    pairs = [(rng.integers(0, 1 << 63, n + m).astype(np.uint64), n) for n, m in zip(shared, sizes // 8, strict=True)]
+    sets = [s for grams, n in pairs for s in (grams, grams[:n])]
+    n = np.array([len(s) for s in sets])
+    maps = ngram_join._bit_maps(np.concatenate(sets), np.repeat(np.arange(len(n)), n), n)
+    keep = ngram_join.can_reach(n[::2], n[1::2], maps[::2], maps[1::2], 80)
+    similar = 100 * n[1::2] >= 80 * n[::2]
+    assert similar.any() and not similar.all()
+    assert (keep == similar).all()
