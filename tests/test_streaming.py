@@ -88,3 +88,18 @@ def test_import_stream_with_a_stop_equals_one_import(spark, sf_mid, tmp_path, mo
     import_job.import_files(spark, t.voucher_csv, masters, t.firm_setting, whole)
     assert rows_of_spark(imported_files(spark, out)) == rows_of_spark(imported_files(spark, whole))
     assert imported_files(spark, out).count() > 1
+
+
+def test_gate_stream_keeps_no_rows_of_judged_files(spark, sf_small, tmp_path):
+    fd = Tables(spark, sf_small).voucher_feed
+    landing, manifests = str(tmp_path / "landing"), str(tmp_path / "manifests")
+    staging, gate, ckpt = (str(tmp_path / n) for n in ("staging", "gate", "ckpt"))
+    fd.groupBy("source_file").agg(F.count(F.lit(1)).alias("records")).write.parquet(manifests)
+    last = fd.agg(F.max("source_file")).first()[0]
+    for name, rows in (("p0", fd.where(F.col("source_file") < last)), ("p1", fd.where(F.col("source_file") == last))):
+        rows.write.parquet(os.path.join(landing, name))
+        start_gate_stream(spark, os.path.join(landing, "*"), manifests, staging, gate, ckpt).awaitTermination()
+    newest = max((name for name in os.listdir(staging) if name.startswith("batch=")), key=lambda name: int(name[6:]))
+    staged = spark.read.parquet(os.path.join(staging, newest))
+    assert [r.source_file for r in staged.select("source_file").distinct().collect()] == [last]
+    assert rows_of_spark(read_gate(spark, gate)) == rows_of_spark(feedops.file_gate(fd))
