@@ -90,6 +90,15 @@ def test_import_stream_with_a_stop_equals_one_import(spark, sf_mid, tmp_path, mo
     assert imported_files(spark, out).count() > 1
 
 
+def test_many_small_parts_are_one_batch(spark, sf_small, tmp_path):
+    t = Tables(spark, sf_small)
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    t.time_entry.repartition(12).write.parquet(os.path.join(landing, "a"))
+    start_reflag_stream(spark, os.path.join(landing, "*"), t.matter, out, ckpt).awaitTermination()
+    assert len([name for name in os.listdir(out) if name.startswith("batch=")]) == 1
+    assert rows_of_spark(read_reflagged(spark, out)) == rows_of_spark(reflag_time_entries(t.time_entry, t.matter))
+
+
 def test_gate_stream_keeps_no_rows_of_judged_files(spark, sf_small, tmp_path):
     fd = Tables(spark, sf_small).voucher_feed
     landing, manifests = str(tmp_path / "landing"), str(tmp_path / "manifests")
