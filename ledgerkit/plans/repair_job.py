@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.repair import (
@@ -140,9 +140,11 @@ def _now() -> dt.datetime:
 
 def _surplus_copies(entries: DataFrame) -> DataFrame:
     """The places (__file, __row) of all rows but one of each repeated entry."""
-    place = F.struct("__file", "__row")
-    repeated = entries.groupBy("entry_id").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
-    return entries.join(repeated, "entry_id").where(place != F.col("first")).select("__file", "__row")
+    # Few entries are repeated; written first, their ids are sent to the rows, whose places need no shuffle.
+    repeated = stage(entries.groupBy("entry_id").agg(F.count("*").alias("copies")).where("copies > 1").select("entry_id"))
+    order = Window.partitionBy("entry_id").orderBy("__file", "__row")
+    copies = entries.join(repeated, "entry_id").select("__file", "__row", F.row_number().over(order).alias("copy"))
+    return copies.where("copy > 1").select("__file", "__row")
 
 
 def run_repair(
