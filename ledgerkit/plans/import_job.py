@@ -205,6 +205,8 @@ def import_files(
 
     A file whose header line lacks a field is blocked and logged under rule V1, at its first record.
     """
+    # Many texts may lie in one part; dealt out, they are read side by side and their records stay spread.
+    voucher_csv = stage(voucher_csv.repartition("source_file"))
     headers = feed_text.check_headers(voucher_csv)
     sound = voucher_csv.join(headers.where("valid"), "source_file", "left_semi")
     blocked = headers.where("not valid").select(

@@ -112,3 +112,11 @@ def test_gate_stream_keeps_no_rows_of_judged_files(spark, sf_small, tmp_path):
     staged = spark.read.parquet(os.path.join(staging, newest))
     assert [r.source_file for r in staged.select("source_file").distinct().collect()] == [last]
     assert rows_of_spark(read_gate(spark, gate)) == rows_of_spark(feedops.file_gate(fd))
+
+
+def test_texts_of_one_part_are_read_side_by_side(spark, monkeypatch):
+    """The texts are made up and hold no invoices."""
+    content = F.concat_ws("\n", F.transform(F.sequence(F.lit(1), F.lit(8000)), lambda i: F.sha2(F.concat_ws(":", "id", i), 256)))
+    texts = spark.range(40, numPartitions=1).select(F.col("id").cast("string").alias("source_file"), content.alias("content"))
+    monkeypatch.setattr(import_job, "run_import", lambda spark, feed, *rest, **options: len(feed.inputFiles()))
+    assert import_job.import_files(spark, texts, None, None, "unused") > 1
