@@ -6,16 +6,18 @@ and over a box of points the same sum of the upper corners bounds all of them.
 An R-tree over the points finds the pairs that can reach the similarity; their
 whole sets decide.
 
-To spread the search over a cluster, documents meet only in n-grams that both
-could do without: two sets that share enough n-grams have one in common among the
-few first of both, whatever the order.  N-grams that a sample shows to be frequent
-come last.  Sizes are parted into classes, so that only documents of like size meet.  In each meeting place all
-documents are first compared with one of them, which joins groups of copies at a
-cost in proportion to their size.  Documents of a place that are still apart are
-searched with the tree.  Those of a crowded place meet again in their rarest
-n-grams first.  Documents with too many n-grams of their own thus meet nobody, so
-that a large group of near copies is not compared in all pairs.  Crowded places that
-remain are searched in blocks of bounded size.
+To spread the search over a cluster, documents meet only where a whole part of
+their n-grams is equal.  Each set is dealt by hash into more parts than there can be
+differences between similar sets, so that some parts of both agree.  A single
+n-gram in common, which more and more unrelated documents have as the corpus grows,
+does not bring them together.  Sizes are parted into classes, so that only documents
+of like size meet.  In each meeting place all documents are first compared with one
+of them, which joins groups of copies at a cost in proportion to their size.  Where
+only a few are still apart, they are compared with each other.  Those of a crowded
+place meet again in their rarest n-grams.  Documents with too many n-grams of their
+own thus meet nobody, so that a large group of near copies is not compared in all
+pairs.  Crowded places that remain are searched with the tree, in blocks of bounded
+size.
 
 Before whole sets are compared, a bit map of each document, much smaller than its
 set, rules out most pairs: an n-gram whose bit the other one lacks is not shared.
@@ -40,6 +42,8 @@ from ledgerkit.session import stage
 AXES = 64
 #: Documents of one block of the exact search.
 BLOCK = 256
+#: Pairs whose bit maps are held at once.
+PAIRS = 1 << 12
 #: Documents per leaf and leaves per node of the tree.
 FANOUT = 16
 #: Documents looked at, and n-grams taken, to tell which n-grams are frequent.  They only set an order.
@@ -81,10 +85,19 @@ class _Sizes:
             reached = int((self.edges[-1] - 1) / self.least) + 1
             self.edges.append(max(self.edges[-1] + 1, int(self.edges[-1] * _GROWTH), reached))
 
+        #: Most differences from a smaller set of each class, and the parts to deal its sets into.  A fifth
+        #: of the parts is to spare, so that sets can leave out their smallest ones.
+        self.differences = self.differing(np.array(self.edges[1:]) - 1)
+        self.parts = self.differences + 1 + (self.differences + 4) // 4
+
     def shared(self, n: np.ndarray) -> np.ndarray:
         """How many n-grams a set has in common with any partner, at least; this is also the smallest partner's size."""
         return -(-n * self.least.numerator // self.least.denominator)
 
+    def differing(self, n: np.ndarray) -> np.ndarray:
+        """How many n-grams only one of a set and its partner has, at most."""
+        return n * (self.least.denominator - self.least.numerator) // self.least.numerator
+
     def classes(self, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each set's class, and whether it also meets smaller partners of the class below."""
         own = np.searchsorted(self.edges, n, "right") - 1
@@ -101,11 +114,30 @@ def _bit_maps(hashes: np.ndarray, row: np.ndarray, n: np.ndarray) -> list[bytes]
     return [packed[a:b] for a, b in zip(first[:-1] // 8, first[1:] // 8, strict=True)]
 
 
-def _places(hashes: np.ndarray, first: np.ndarray, n: np.ndarray, level: np.ndarray, sizes: _Sizes):
-    """The first n-grams of each set, one more than it could do without, in the classes ``level``; -1 leaves a set out."""
-    taken = np.where(level >= 0, n - sizes.shared(n) + 1, 0)
-    owner = np.repeat(np.arange(len(n)), taken)
-    return owner, mix(hashes[ranges(first[:-1], taken)] + mix(level[owner].astype(np.uint64)))
+def _places(hashes: np.ndarray, usual: np.ndarray, first: np.ndarray, level: np.ndarray, sizes: _Sizes):
+    """Meeting places of each set in the class ``level``, as (set, place); -1 leaves a set out.
+
+    A set is dealt into parts.  Each difference from a partner spoils one part at
+    most, so with d differences all parts but d agree, and one of them is among the
+    first d + 1 of both in any common order.  Parts with many n-grams, ``usual``
+    ones not counted, come first.  Without differences there is nobody to meet.
+    """
+    n = np.diff(first)
+    differences = np.minimum(sizes.differing(n), sizes.differences[level])
+    inside = (level >= 0) & (differences > 0)
+    parts = np.where(inside, sizes.parts[level], 0)
+    begin = np.concatenate([[0], np.cumsum(parts)])
+    owner = np.repeat(np.arange(len(n)), parts)
+    row = np.repeat(np.arange(len(n)), n)
+    kept = inside[row]
+    row, grams, usual = row[kept], mix(hashes[kept]), usual[kept]
+    at = begin[row] + (grams >> np.uint64(20)).astype(np.int64) % parts[row]
+    place = mix((np.arange(begin[-1]) - begin[owner] + (level[owner] << 40)).astype(np.uint64))
+    np.add.at(place, at, grams)
+    place = mix(place)
+    order = np.lexsort((place, -np.bincount(at, minlength=len(place)), -np.bincount(at[~usual], minlength=len(place)), owner))
+    taken = np.where(inside, differences + 1, 0)
+    return np.repeat(np.arange(len(n)), taken), place[order[ranges(begin[:-1], taken)]]
 
 
 def _points(size: int, percent: int, frequent: np.ndarray):
@@ -119,11 +151,8 @@ def _points(size: int, percent: int, frequent: np.ndarray):
                 n = np.diff(first)
                 row = np.repeat(np.arange(len(n)), n)
                 own, lower = sizes.classes(np.maximum(n, 1))
-                ordered = hashes[np.lexsort((hashes, np.isin(hashes, frequent), row))]
-                found = [
-                    _places(ordered, first, n, np.where(n > 0, own, -1), sizes),
-                    _places(ordered, first, n, np.where((n > 0) & lower, own - 1, -1), sizes),
-                ]
+                usual = np.isin(hashes, frequent)
+                found = [_places(hashes, usual, first, level, sizes) for level in (own, np.where(lower, own - 1, -1))]
                 owner, place = (np.concatenate(x) for x in zip(*found, strict=True))
                 order = np.argsort(owner, kind="stable")
                 ends = np.searchsorted(owner[order], np.arange(len(n) + 1)).astype(np.int32)
@@ -231,7 +260,7 @@ def _can_reach(percent: int):
 
 
 def _search(percent: int):
-    """The pairs of one block, or of two blocks of one meeting place, that may be similar and are still apart."""
+    """The pairs of one block, or of two blocks of one meeting place, that can be similar enough and are still apart."""
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
         points = np.frombuffer(b"".join(block["counts"]), np.uint32).reshape(len(block), AXES).astype(np.int64)
@@ -243,7 +272,14 @@ def _search(percent: int):
         i, j = tree_pairs(points[one], points[two], percent)
         i, j = one[i], two[j]
         apart = component[i] != component[j]
-        a, b = node[i][apart], node[j][apart]
+        i, j = i[apart], j[apart]
+        n, bits = block["n_grams"].to_numpy(), block["bits"].to_numpy()
+        keep = [
+            can_reach(n[x], n[y], bits[x], bits[y], percent)
+            for x, y in ((i[at : at + PAIRS], j[at : at + PAIRS]) for at in range(0, len(i), PAIRS))
+        ]
+        keep = np.concatenate([np.zeros(0, bool), *keep])
+        a, b = node[i[keep]], node[j[keep]]
         return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
 
     return run
@@ -271,8 +307,9 @@ def _rarest(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     grams = (
         sets.withColumnRenamed("doc_id", "node")
         .join(nodes, "node")
-        # Documents that share an id have a set each.
-        .select("node", "component", F.size("grams").alias("n"), F.xxhash64("grams").alias("set"), F.explode("grams").alias("place"))
+        # Documents that share an id have a set each, named once and not for each n-gram.
+        .select("node", "component", F.size("grams").alias("n"), F.xxhash64("grams").alias("set"), "grams")
+        .select("node", "component", "n", "set", F.explode("grams").alias("place"))
     )
     common = stage(
         grams.groupBy("place")
@@ -375,25 +412,22 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return pairs.select("a", "b").distinct()
 
     apart = stage(labelled.join(still_open(labelled), "place"))
-    nodes_apart = stage(apart.where(F.col("n") > BLOCK).select("node", "component").distinct())
-    rare = stage(_rarest(nodes_apart, sets_of(nodes_apart.select(F.col("node").alias("doc_id"))), percent))
-    # Named anew, so that no place of the second meeting is taken for one of the first.
-    crowded = rare.join(still_open(rare), "place").withColumn("place", F.xxhash64("place"))
-    open_places = apart.where(F.col("n") <= BLOCK).unionByName(crowded)
     # A place that fits into one leaf needs no tree.
-    few = open_places.where(F.col("n") <= FANOUT).select("place", "node", "component")
-    other = few.select("place", F.col("node").alias("b"), F.col("component").alias("component_b"))
-    pairs = few.withColumnRenamed("node", "a").join(other, "place").where("a > b and component <> component_b")
-    members = open_places.where(F.col("n") > FANOUT).withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
+    few = apart.where(F.col("n") <= FANOUT).select("place", "node", "component")
+    nodes_apart = stage(apart.where(F.col("n") > FANOUT).select("node", "component").distinct())
+    rare = stage(_rarest(nodes_apart, sets_of(nodes_apart.select(F.col("node").alias("doc_id"))), percent))
+    again = stage(rare.join(still_open(rare), "place"))
+    pairs = in_pairs(few).unionByName(in_pairs(again.where(F.col("n") <= FANOUT).select("place", "node", "component")))
+    members = again.where(F.col("n") > FANOUT).withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
     blocks = members.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).select(
         "place", "node", "component", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")
     )
-    rest = (
-        blocks.join(counts.select(F.col("doc_id").alias("node"), "counts"), "node")
+    searched = (
+        blocks.join(counts.withColumnRenamed("doc_id", "node"), "node")
         .groupBy("place", "one", "two")
         .applyInPandas(_search(percent), "a bigint, b bigint")
     )
-    rest = reachable(rest.unionByName(pairs.select("a", "b")).distinct())
+    rest = reachable(pairs.distinct()).unionByName(searched).distinct()
     rest = stage(rest.join(near, ["a", "b"], "left_anti"))
     more = stage(_similar(rest, sets_of(ends(rest)), percent))
     if not more.isEmpty():

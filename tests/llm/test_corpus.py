@@ -449,6 +449,37 @@ def test_long_texts_with_one_passage_in_common_are_not_compared_in_whole(spark,
     assert sum(compared) == 1
 
 
+def meeting_places(texts, size, percent):
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    points = pa.Table.from_batches(ngram_join._points(size, percent, np.zeros(0, np.uint64))(iter([batch])))
+    return [set(places) for places in points["places"].to_pylist()]
+
+
+def test_texts_made_of_common_phrases_do_not_meet():
+    rng = random.Random(7)
+    phrases = [" ".join(f"w{rng.randrange(5000)}" for _ in range(5)) for _ in range(300)]
+    texts = [" ".join(rng.sample(phrases, 40)) for _ in range(600)]
+    guests = collections.Counter(place for places in meeting_places(texts, 3, 90) for place in places)
+    assert sum(n * (n - 1) // 2 for n in guests.values()) < len(texts)
+
+
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (1, 55)])
+def test_similar_texts_of_all_sizes_meet(size, percent):
+    texts = []
+    for n in range(1, 300):  # runs of the longer text
+        words = [f"w{n}_{i}" for i in range(n + size - 1)]
+        dropped = n * (100 - percent) // 100
+        changed = list(words)
+        # A changed word takes up to ``size`` runs from both texts.
+        for at in range(0, n * (100 - percent) // (100 + percent) // size * size, size):
+            changed[at + size - 1] = "changed"
+        texts += [" ".join(x) for x in (words, words[: len(words) - dropped], changed)]
+    places = meeting_places(texts, size, percent)
+    for at in range(0, len(texts), 3):
+        for other in (at + 1, at + 2):
+            assert texts[at] == texts[other] or places[at] & places[other]
+
+
 def test_bit_maps_rule_out_no_similar_pair():
     rng = np.random.default_rng(2)
     sizes, shared = rng.integers(1, 400, (2, 300))
