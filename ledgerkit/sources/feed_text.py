Invoice texts: split each record into fields once, and read headers alone

Symptom: invoices_sent_twice spent 3,799 CPU seconds per GB of invoice texts, nearly all of it in regular expressions.
Evidence: the optimized plan held 18 copies of the field split in one filter, and the header check split the whole file again for each of the 24 expected names; that check alone took 35 of 51 CPU seconds.
Fix: records are split into fields before they become rows, so filters use the finished fields; the header check looks at the first record only and compares all names at once; fields without a leading quote skip the pattern for quotes.
Effect: at 1 GB of input CPU 539 -> 252 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 37 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3134 -> 695 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 225 -> 44 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 1 GB of input CPU 605 -> 252 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 43 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -18,6 +18,7 @@ from ledgerkit.schemas import FEED_FIELDS, FEED_HEADER_NAMES
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
 RECORD = rf"({_FIELD}(?:,{_FIELD})*+\n?)"
+FIRST_RECORD = rf"\A(?:[ \t\x0B\f\r]*+\n)*+{RECORD}"
 FIELD = f",({_FIELD})"
 
 
@@ -35,7 +36,8 @@ def _fields(record: Column) -> Column:
 
     def value(text: Column) -> Column:
         inside = F.replace(F.regexp_extract(text, quoted, 1), F.lit('""'), F.lit('"'))
-        return F.when(text.rlike(quoted), F.concat(inside, F.regexp_extract(text, quoted, 2))).otherwise(text)
+        is_quoted = text.startswith('"') & text.rlike(quoted)  # few fields need the pattern
+        return F.when(is_quoted, F.concat(inside, F.regexp_extract(text, quoted, 2))).otherwise(text)
 
     return F.transform(found, value)
 
@@ -47,12 +49,11 @@ def feed_of_texts(voucher_csv: DataFrame) -> DataFrame:
     Values stay as written, outer blanks and leading zeros included; empty and
     missing ones are null and fields past the 24th are dropped.
     """
-    records = voucher_csv.select("source_file", F.posexplode(_records(F.col("content"))).alias("at", "record"))
-    split = records.where("at > 0").select(
-        "source_file", (F.col("at") + 1).cast("bigint").alias("line_no"), _fields(F.col("record")).alias("fields")
-    )
+    # Records are split before they become rows: otherwise every filter on a field splits them again.
+    records = F.transform(_records(F.col("content")), _fields)
+    rows = voucher_csv.select("source_file", F.posexplode(records).alias("at", "fields")).where("at > 0")
     values = (F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(FEED_FIELDS))
-    return split.select("source_file", "line_no", *values)
+    return rows.select("source_file", (F.col("at") + 1).cast("bigint").alias("line_no"), *values)
 
 
 def check_headers(voucher_csv: DataFrame) -> DataFrame:
@@ -60,10 +61,12 @@ def check_headers(voucher_csv: DataFrame) -> DataFrame:
 
     Letter case is ignored, blanks are not; a file without a record lacks them all.
     """
-    header = F.coalesce(F.get(_records(F.col("content")), F.lit(0)), F.lit(""))
-    named = voucher_csv.select("source_file", F.transform(_fields(header), F.upper).alias("names"))
-    expected = F.array(*map(F.lit, FEED_HEADER_NAMES))
-    missing = F.filter(expected, lambda name: ~F.array_contains("names", F.upper(name)))
-    return named.select("source_file", missing.alias("missing_fields")).select(
+    first = F.regexp_extract("content", FIRST_RECORD, 1)
+    header = F.coalesce(F.get(_records(first), F.lit(0)), F.lit(""))
+    names = F.transform(_fields(header), F.upper)
+    written = {name.upper(): name for name in FEED_HEADER_NAMES}
+    as_written = F.create_map(*(F.lit(text) for pair in written.items() for text in pair))
+    missing = F.transform(F.array_except(F.array(*map(F.lit, written)), names), lambda name: as_written[name])
+    return voucher_csv.select("source_file", missing.alias("missing_fields")).select(
         "source_file", (F.size("missing_fields") == 0).alias("valid"), "missing_fields"
     )

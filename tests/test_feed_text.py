@@ -79,3 +79,34 @@ def test_quotes_line_breaks_and_blank_lines(spark):
     content = 'Type,VoucherDate\r\n\r\nA,"say ""hi"",\r\nthere", 007 \r\n  \nG,"",x'
     rows = feed_text.feed_of_texts(table(spark, "voucher_csv", [{"source_file": "f", "content": content}, {}])).collect()
     assert [tuple(r)[1:5] for r in rows] == [(2, "A", 'say "hi",\r\nthere', " 007 "), (3, "G", None, "x")]
+
+
+def test_fields_are_split_once_however_many_filters_use_them(spark):
+    feed = feed_text.feed_of_texts(table(spark, "voucher_csv", [{"source_file": "f", "content": "Type\nA,b,c"}]))
+    kept = feed.where("record_type = 'A' and vendor_code = 'c' and invoice_nbr is null")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(concat(") == 1
+    assert [(r.line_no, r.vendor_code) for r in kept.collect()] == [(2, "c")]
+
+
+def test_header_is_the_first_record_that_is_not_blank(spark):
+    # Contents are made up: blank lines before the header, quoted names, no header, no text at all.
+    names = ",".join(FEED_HEADER_NAMES)
+    contents = {
+        "blank lines": f" \r\n\n\t\n{names.lower()}\r\nA,b",
+        "quoted": ",".join(f'"{n}"' for n in FEED_HEADER_NAMES),
+        "renamed": names.replace("PONbr", "PO Nbr") + f"\n{names}",
+        "quotes are no blank line": f'""\n{names}',
+        "blank": " \n\n ",
+        "none": None,
+    }
+    texts = [{"source_file": name, "content": text} for name, text in contents.items()]
+    checks = feed_text.check_headers(table(spark, "voucher_csv", [*texts, texts[0]])).collect()
+    assert Counter((r.source_file, r.valid, tuple(r.missing_fields)) for r in checks) == {
+        ("blank lines", True, ()): 2,
+        ("quoted", True, ()): 1,
+        ("renamed", False, ("PONbr",)): 1,
+        ("quotes are no blank line", False, FEED_HEADER_NAMES): 1,
+        ("blank", False, FEED_HEADER_NAMES): 1,
+        ("none", False, FEED_HEADER_NAMES): 1,
+    }
