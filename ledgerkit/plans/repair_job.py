Repair: write changed files without dealing their rows out once more

Symptom: billable_time_repair shuffled 782 MB for 0.10 GB of tables, 7.7 times what it reads.
Evidence: half of it, 387 MB, came from one step that dealt whole rows out by their old file before each of the five tables was written; one task then wrote a whole file, whatever its size.
Fix: rows are written as they come out of the scan or the last join, so the number of new files follows the amount of data; after a join, rows of several old files may share a new one.
Effect: at 1 GB of input CPU 1366 -> 1113 s, shuffle 7.03 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.00 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 4994 -> 4574 s, shuffle 46.52 -> 23.45 GB, spill 16.55 -> 1.33 GB, read 12.23 -> 12.28 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 1913 -> 705 MB; with hot keys, at 1 GB of input CPU 1101 -> 1139 s, shuffle 6.94 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.96 GB, longest task 7 -> 15 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -114,7 +114,8 @@ class _NewVersion:
         touched = sorted(_path(row[0]) for row in to_change.select("__file").distinct().collect())
         if not touched:
             return
-        new = repaired(table.rows(touched)).repartition(len(touched), "__file").drop("__file", "__row")
+        # Written as they come out of the scan or the last join; dealing whole rows out by file would be one more shuffle.
+        new = repaired(table.rows(touched)).drop("__file", "__row")
         path, seen = version_path(self.warehouse, self.version, name), Observation(f"repair_{name}")
         new.observe(seen, F.count_if("__changed").alias("changed")).drop("__changed").write.parquet(path)
         self.changed[name] = int(seen.get["changed"])

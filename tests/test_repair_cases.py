@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.keys import code_key, display_code
 from ledgerkit.operators import repair, reports, scope
-from ledgerkit.plans.repair_job import REWRITTEN, adjust_fee_summaries, run_repair, unpost_affected_bills
+from ledgerkit.plans.repair_job import REWRITTEN, _NewVersion, adjust_fee_summaries, run_repair, unpost_affected_bills
 from ledgerkit.sources.sinks import published_rows, published_tables
 from ledgerkit.sources.tables import Tables, table_path
 from tests.builders import table
@@ -210,6 +211,19 @@ def test_repair_rewrites_only_files_with_changes(spark, sf_small, tmp_path):
     assert after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()
 
 
+def test_files_are_rewritten_without_a_shuffle_of_their_own(spark, sf_small, tmp_path):
+    new = _NewVersion(spark, sf_small, str(tmp_path / "warehouse"))
+    table = new.files["time_entry"]
+    before = table.read().collect()
+    spark.sparkContext.setJobGroup("rewrite", "time entries")
+    new.rewrite("time_entry", table.rows(), lambda rows: rows.withColumn("__changed", F.lit(True)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = spark.sparkContext.statusTracker()
+    write = jobs.getJobInfo(max(jobs.getJobIdsForGroup("rewrite")))
+    assert len(write.stageIds) == 1
+    assert Counter(table.read().collect()) == Counter(before) and new.changed["time_entry"] == len(before)
+
+
 def test_summaries_are_adjusted_once(spark, sf_small, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     assert adjust_fee_summaries(spark, sf_small, warehouse).count() > 0
