@@ -32,17 +32,15 @@ def append_new_entries(
     batch: DataFrame, batch_id: int, matter: DataFrame, output: str, source: str, agreements: Sequence[str]
 ) -> None:
     """The body of one micro-batch: reflag its entries and write those the output lacks."""
-    spark = batch.sparkSession
-    fresh = batch.withColumn(MONTH, F.date_format("entered_at", "yyyy-MM"))
-    months = [row[0] for row in fresh.select(MONTH).distinct().collect()]
-    earlier = _written(spark, output)
+    month = F.date_format("entered_at", "yyyy-MM")
+    earlier = _written(batch.sparkSession, output)
     if earlier is not None:
+        # Looking up the months costs one more pass over the batch; the first batch has none to look up.
+        months = [row[0] for row in batch.select(month).distinct().collect()]
         held = earlier.where((F.col("batch") != batch_id) & F.col(MONTH).isin(months)).select("entry_id")
-        fresh = fresh.join(held, "entry_id", "left_anti")
-    flagged = reflag_time_entries(fresh.drop(MONTH), matter, source, agreements)
-    flagged.withColumn(MONTH, F.date_format("entered_at", "yyyy-MM")).write.mode("overwrite").partitionBy(MONTH).parquet(
-        f"{output}/batch={batch_id}"
-    )
+        batch = batch.join(held, "entry_id", "left_anti")
+    flagged = reflag_time_entries(batch, matter, source, agreements)
+    flagged.withColumn(MONTH, month).write.mode("overwrite").partitionBy(MONTH).parquet(f"{output}/batch={batch_id}")
 
 
 def _written(spark: SparkSession, output: str) -> DataFrame | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from unittest.mock import Mock
 
@@ -16,7 +17,8 @@ from ledgerkit.plans import import_job
 from ledgerkit.sources.tables import Tables
 from ledgerkit.streaming.feed_gate import read_gate, start_gate_stream
 from ledgerkit.streaming.imports import imported_files, start_import_stream
-from ledgerkit.streaming.time_entries import read_reflagged, start_reflag_stream
+from ledgerkit.streaming.time_entries import append_new_entries, read_reflagged, start_reflag_stream
+from tests.builders import table
 from tests.compare import rows_of_spark
 
 
@@ -41,6 +43,25 @@ def test_reflag_stream_keeps_entries_that_land_months_late(spark, sf_small, tmp_
     assert rows_of_spark(read_reflagged(spark, out)) == rows_of_spark(reflag_time_entries(t.time_entry, t.matter))
 
 
+def test_first_batch_is_read_once_and_later_ones_leave_out_held_entries(spark, tmp_path):
+    matter = table(spark, "matter", [{"matter_id": 1, "agreement": "N"}])
+    read = spark.sparkContext.accumulator(0)
+
+    def append(batch_id, *entries):
+        rows = [{"entry_id": i, "matter_id": m, "source": "mobile", "billable_flag": "Y", "entered_at": at} for i, m, at in entries]
+        entered = table(spark, "time_entry", rows)
+        counted = spark.createDataFrame(entered.rdd.map(lambda row: read.add(1) or row), entered.schema)
+        append_new_entries(counted, batch_id, matter, str(tmp_path / "out"), "mobile", ("N", "B"))
+
+    january, march = dt.datetime(2024, 1, 31), dt.datetime(2024, 3, 1)
+    append(0, (1, 1, january), (1, 1, january), (2, None, march), (3, 2, None))
+    assert read.value == 4
+    append(1, (1, 1, january), (4, 1, january))
+    append(1, (1, 1, january), (4, 1, january))  # run again after a stop
+    kept = sorted((r.entry_id, r.billable_flag) for r in read_reflagged(spark, str(tmp_path / "out")).collect())
+    assert kept == [(1, "N"), (2, "Y"), (3, "Y"), (4, "N")]
+
+
 def test_a_file_is_judged_when_its_manifest_lands_last(spark, sf_small, tmp_path):
     fd = Tables(spark, sf_small).voucher_feed
     landing, manifests = str(tmp_path / "landing"), str(tmp_path / "manifests")
